@@ -15,7 +15,7 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
     """Read headed, comma separated UTF-8 text with a declared schema.
 
     Fields are quoted with double quotes and inner quotes are doubled; an empty
-    field is null. Any value that does not parse as its declared type fails
+    field is null and surrounding spaces are kept. Any value that does not parse as its declared type fails
     the read (FAILFAST), and header names must match the schema. Files stay
     splittable unless ``multiline`` is set for fields that hold line breaks.
     """
@@ -29,6 +29,8 @@ def read_csv(spark: SparkSession, path: str, schema, multiline: bool = False) ->
             .option("encoding", "UTF-8")
             .option("dateFormat", "yyyy-MM-dd")
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
 
