@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.exprs import pearson
 from shelfwise.plans import holidays, oil, promotions, sales, tickets
 from shelfwise.plans.wide import wide_from_source, write_wide
-from shelfwise.session import source_output_dir
+from shelfwise.session import run_together, source_output_dir
 from shelfwise.sources.results import (RESULT_SCHEMAS, read_json_result, read_schema_registry,
                                        write_json_result, write_schema_registry)
 
@@ -32,7 +32,7 @@ BUNDLE_RESULTS = (
 # Results read from another saved result, computed after it.
 _DERIVED = {"oil_sales_corr": "oil_sales_monthly", "top_ticket_stores": "store_ticket",
             "bottom_ticket_stores": "store_ticket"}
-_COMPUTE_ORDER = tuple(n for n in BUNDLE_RESULTS if n not in _DERIVED) + tuple(_DERIVED)
+_FOLLOWERS = {"oil_sales_monthly": ("oil_sales_corr",), "store_ticket": ("top_ticket_stores", "bottom_ticket_stores")}
 
 _FROM_WIDE = {
     "sales_by_family": sales.sales_by_family,
@@ -57,7 +57,8 @@ _FROM_WIDE = {
 def write_analysis_bundle(spark: SparkSession, wide: DataFrame, folder: str) -> DataFrame:
     """Compute and save the nineteen results under ``folder``; return (result_name, row_count)."""
     schemas = {}
-    for name in _COMPUTE_ORDER:
+
+    def save(name: str) -> None:
         if name == "oil_sales_corr":
             monthly = read_json_result(spark, folder, "oil_sales_monthly", RESULT_SCHEMAS["oil_sales_monthly"])
             result = monthly.agg(pearson("total_sales", "avg_oil_price").alias("correlation")).coalesce(1)
@@ -69,6 +70,15 @@ def write_analysis_bundle(spark: SparkSession, wide: DataFrame, folder: str) ->
             result = _FROM_WIDE[name](wide)
         schemas[name] = result.schema
         write_json_result(result, folder, name)
+
+    def chain(name: str) -> None:
+        save(name)
+        for follower in _FOLLOWERS.get(name, ()):
+            save(follower)
+
+    # Each result read from the wide table is its own concurrent job; a result read from
+    # another saved result follows it in the same task.
+    run_together([lambda n=n: chain(n) for n in BUNDLE_RESULTS if n not in _DERIVED], max_workers=16)
     write_schema_registry(spark, folder, schemas)
     return bundle_counts(spark, folder)
 

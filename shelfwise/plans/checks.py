@@ -14,6 +14,7 @@ from shelfwise.operators.profile import duplicate_counts, null_counts, table_pro
 from shelfwise.operators.timeseries import day_number, ewma_by_group
 from shelfwise.plans.sqlparts import mean_sql
 from shelfwise.sources.schemas import RAW_SCHEMAS, TABLE_NAMES
+from shelfwise.plans.clean import COPY_KEYS, distinct_rows
 from shelfwise.sources.tables import read_tables
 
 _HLL_LG_K = 14  # 2^14 sketch buckets: about 0.8 % relative error
@@ -21,7 +22,7 @@ _HLL_LG_K = 14  # 2^14 sketch buckets: about 0.8 % relative error
 
 def duplicate_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows with an identical twin (all copies counted) and the surplus copies."""
-    return union_all([duplicate_counts(raw[name], name) for name in raw])
+    return union_all([duplicate_counts(raw[name], name, COPY_KEYS.get(name)) for name in raw])
 
 
 def null_counts_by_column(raw: dict[str, DataFrame]) -> DataFrame:
@@ -31,8 +32,8 @@ def null_counts_by_column(raw: dict[str, DataFrame]) -> DataFrame:
 
 def profile_raw_tables(raw: dict[str, DataFrame]) -> DataFrame:
     """One profile row per table; the sales date range is filled for store_sales only."""
-    return union_all([table_profile(raw[name], name, "date" if name == "store_sales" else None)
-                      for name in raw])
+    return union_all([table_profile(raw[name], name, "date" if name == "store_sales" else None,
+                                    COPY_KEYS.get(name)) for name in raw])
 
 
 def sales_date_range(sales: DataFrame) -> DataFrame:
@@ -53,14 +54,14 @@ def store_first_last_sale(sales: DataFrame) -> DataFrame:
 
 def zero_sales_share_by_family(sales: DataFrame) -> DataFrame:
     """Per family: rows with known sales, rows with exactly zero sales, and their share."""
-    return (sales.distinct().groupBy("family").agg(
+    return (distinct_rows("store_sales", sales).groupBy("family").agg(
         F.count("sales").alias("n_rows"), F.count_if(F.col("sales") == 0).alias("zero_rows"))
         .withColumn("zero_share", safe_ratio("zero_rows", "n_rows")))
 
 
 def conflicting_sales_keys(sales: DataFrame) -> DataFrame:
     """(date, store, family) keys with two or more distinct rows, their id range and sales values."""
-    return (sales.distinct().groupBy("date", "store_nbr", "family").agg(
+    return (distinct_rows("store_sales", sales).groupBy("date", "store_nbr", "family").agg(
         F.count(F.lit(1)).alias("n_versions"), F.min("id").alias("min_id"), F.max("id").alias("max_id"),
         F.array_sort(F.collect_set("sales")).alias("sales_values"))
         .where(F.col("n_versions") >= 2))
@@ -68,14 +69,14 @@ def conflicting_sales_keys(sales: DataFrame) -> DataFrame:
 
 def family_catalog(sales: DataFrame) -> DataFrame:
     """Per family: distinct stores and days, rows, first and last date."""
-    return sales.distinct().groupBy("family").agg(
+    return distinct_rows("store_sales", sales).groupBy("family").agg(
         F.count_distinct("store_nbr").alias("n_stores"), F.count_distinct("date").alias("n_days"),
         F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
 def weekday_profile_by_family(sales: DataFrame) -> DataFrame:
     """Mean sales and row count per family and weekday (1 = Monday ... 7 = Sunday)."""
-    return (sales.distinct()
+    return (distinct_rows("store_sales", sales)
             .groupBy("family", (F.weekday("date") + 1).alias("weekday"))
             .agg(exact_mean("sales").alias("avg_sales"), F.count(F.lit(1)).alias("row_count")))
 
@@ -99,7 +100,7 @@ INVALID_REASONS = ("null_sales", "negative_sales", "unknown_store", "null_promot
 def invalid_sales_rows(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per distinct fact row and failed check: id, date, store_nbr, reason."""
     known = stores.select("store_nbr").distinct().withColumn("_known", F.lit(True))
-    checked = sales.distinct().join(known, "store_nbr", "left")
+    checked = distinct_rows("store_sales", sales).join(known, "store_nbr", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("sales").isNull(), F.lit("null_sales")),
         F.when(F.col("sales") < 0, F.lit("negative_sales")),
@@ -121,14 +122,14 @@ def sales_quantiles_by_family(sales: DataFrame, accuracy: int = 10000) -> DataFr
     error about 1 / accuracy of the row count.
     """
     q = F.percentile_approx("sales", [0.5, 0.9], accuracy)
-    return (sales.distinct().where(F.col("sales").isNotNull()).groupBy("family")
+    return (distinct_rows("store_sales", sales).where(F.col("sales").isNotNull()).groupBy("family")
             .agg(F.count("sales").alias("n"), q.alias("_q"))
             .select("family", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
 def daily_store_sales(sales: DataFrame) -> DataFrame:
     """Exact daily totals per (store, date) over distinct rows, as decimals (0 when all null)."""
-    return (sales.distinct().groupBy("store_nbr", "date")
+    return (distinct_rows("store_sales", sales).groupBy("store_nbr", "date")
             .agg(F.coalesce(exact_total("sales"), decimal_zero()).alias("_daily")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.profile import null_counts, union_all
 from shelfwise.operators.timeseries import ARRIVAL_COL, fill_linear_by_position, with_arrival_order
 from shelfwise.sources.schemas import TABLE_NAMES
+from shelfwise.session import run_together
 from shelfwise.sources.tables import read_tables
 
 
@@ -34,9 +35,20 @@ def impute(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+# Columns that identify a row of a table: rows equal there are exact copies, so
+# keeping one row per key equals keeping distinct rows, with a far cheaper key.
+COPY_KEYS = {"store_sales": ("id",), "stores": ("store_nbr",)}
+
+
+def distinct_rows(name: str, df: DataFrame) -> DataFrame:
+    """Distinct rows of a raw table (nulls equal), keyed on its copy key where it has one."""
+    key = COPY_KEYS.get(name)
+    return df.dropDuplicates(list(key)) if key else df.distinct()
+
+
 def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Impute oil prices, then reduce each table to its distinct rows (nulls equal)."""
-    return {name: df.distinct() for name, df in impute(raw).items()}
+    return {name: distinct_rows(name, df) for name, df in impute(raw).items()}
 
 
 def null_audit(imputed: dict[str, DataFrame]) -> DataFrame:
@@ -76,11 +88,8 @@ def cleaning_report(raw: dict[str, DataFrame], imputed: dict[str, DataFrame],
 
 def write_clean_tables(cleaned: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Save each cleaned table as Parquet under ``out_dir``, replacing earlier output."""
-    paths = {}
-    for name, df in cleaned.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in cleaned}
+    run_together([lambda n=n: cleaned[n].write.mode("overwrite").parquet(paths[n]) for n in cleaned])
     return paths
 
 
@@ -92,9 +101,10 @@ def read_clean_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]
 def run_clean(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Clean, save the five tables and the null audit, and return the cleaning report."""
     imputed = impute(raw)
-    cleaned = {name: df.distinct() for name, df in imputed.items()}
-    write_clean_tables(cleaned, out_dir)
-    null_audit(imputed).write.mode("overwrite").json(f"{out_dir.rstrip('/')}/_null_audit")
+    cleaned = {name: distinct_rows(name, df) for name, df in imputed.items()}
+    run_together([lambda: write_clean_tables(cleaned, out_dir),
+                  lambda: null_audit(imputed).coalesce(1).write.mode("overwrite")
+                  .json(f"{out_dir.rstrip('/')}/_null_audit")])
     saved = read_clean_tables(spark, out_dir)
     return cleaning_report(raw, imputed, saved)
 

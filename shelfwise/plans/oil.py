@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import exact_sum, pearson
 from shelfwise.operators.timeseries import lagged_pairs
-from shelfwise.plans.clean import CLEAN_TABLES_SQL_CTES, oil_price_filled
+from shelfwise.plans.clean import distinct_rows, CLEAN_TABLES_SQL_CTES, oil_price_filled
 from shelfwise.plans.sqlparts import pearson_sql, sum_sql
 from shelfwise.plans.wide import over_wide, wide_from_source
 from shelfwise.sources.tables import read_tables
@@ -87,7 +87,7 @@ def oil_lag_corr_by_city(wide: DataFrame, first_year: int = 2015, last_year: int
 
 def daily_sales_with_oil(sales: DataFrame, oil: DataFrame) -> DataFrame:
     """Chain-wide daily sales beside that exact day's filled oil price (mean of two prices)."""
-    daily = sales.distinct().groupBy("date").agg(exact_sum("sales").alias("total_sales"))
+    daily = distinct_rows("store_sales", sales).groupBy("date").agg(exact_sum("sales").alias("total_sales"))
     price = oil_price_filled(oil).groupBy("date").agg(F.avg("dcoilwtico").alias("oil_price"))
     return daily.join(price, "date", "left")
 
@@ -98,7 +98,7 @@ def sales_with_last_oil_price(sales: DataFrame, oil: DataFrame) -> DataFrame:
     Both sides are reduced to one row per date, merged into one timeline and
     the last price is carried forward; that timeline has one row per day.
     """
-    daily = sales.distinct().groupBy("date").agg(exact_sum("sales").alias("total_sales"))
+    daily = distinct_rows("store_sales", sales).groupBy("date").agg(exact_sum("sales").alias("total_sales"))
     prices = (oil.distinct().where(F.col("dcoilwtico").isNotNull())
               .groupBy("date").agg(F.avg("dcoilwtico").alias("oil_price")))
     timeline = (daily.select("date", "total_sales", F.lit(None).cast("double").alias("oil_price"),

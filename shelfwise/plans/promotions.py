@@ -9,6 +9,7 @@ from shelfwise.functions.exprs import exact_mean, pct_change
 from shelfwise.plans.sqlparts import mean_sql, pct_sql
 from shelfwise.session import checkpoint_root
 from shelfwise.plans.wide import over_wide, wide_from_source
+from shelfwise.plans.clean import distinct_rows
 from shelfwise.sources.tables import read_tables
 
 
@@ -58,7 +59,7 @@ def family_promo_elasticity(sales: DataFrame) -> DataFrame:
     Slope, intercept and r2 are null when x is constant or there are fewer
     than two rows.
     """
-    rows = (sales.distinct()
+    rows = (distinct_rows("store_sales", sales)
             .where(F.col("sales").isNotNull() & (F.col("sales") >= 0) & F.col("onpromotion").isNotNull())
             .select("family", F.log1p(F.col("onpromotion").cast("double")).alias("x"),
                     F.log1p(F.col("sales")).alias("y")))

@@ -9,6 +9,7 @@ from shelfwise.functions.exprs import decimal_zero, exact_total, pearson, safe_r
 from shelfwise.operators.ranking import top_k
 from shelfwise.plans.sqlparts import pearson_sql, sum_sql
 from shelfwise.plans.wide import over_wide, wide_from_source
+from shelfwise.plans.clean import distinct_rows
 from shelfwise.sources.tables import read_tables
 
 
@@ -50,7 +51,7 @@ def store_ticket_monthly(sales: DataFrame, transactions: DataFrame) -> DataFrame
     Transactions count once per distinct (date, transactions) row of the
     store, only on days the store has fact rows.
     """
-    daily = sales.distinct().groupBy("store_nbr", "date").agg(exact_total("sales").alias("_sales"))
+    daily = distinct_rows("store_sales", sales).groupBy("store_nbr", "date").agg(exact_total("sales").alias("_sales"))
     tickets = (transactions.distinct().groupBy("store_nbr", "date")
                .agg(F.sum("transactions").alias("_tx")))
     monthly = (daily.join(tickets, ["store_nbr", "date"], "left")

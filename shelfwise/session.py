@@ -75,3 +75,24 @@ def source_output_dir(spark: SparkSession, source_dir: str, stage: str) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark)}/shelfwise-scratch/{name}-{uuid.uuid4().hex}"
+
+
+def run_together(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results in order.
+
+    Many small jobs (one write per table or per result) leave most cores idle
+    when run one after another; submitted together, the scheduler interleaves
+    their tasks. The first failure is raised once every action has ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(actions)))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]
