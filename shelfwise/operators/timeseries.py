@@ -28,6 +28,35 @@ def with_arrival_order(df: DataFrame, col: str = ARRIVAL_COL) -> DataFrame:
     return df.withColumn(col, F.monotonically_increasing_id())
 
 
+def _ranged(df: DataFrame, order_by: Sequence[str | Column], pid: str, local: str) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order_by``, tagged with their partition and local row number."""
+    return (df.repartitionByRange(*order_by)
+            .sortWithinPartitions(*order_by)
+            .withColumn(pid, F.spark_partition_id())
+            .withColumn(local, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
+
+
+def _range_offsets(counts: DataFrame, pid: str, n: str) -> Column:
+    """Rows in all earlier ranges, over a table with one row per range."""
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(n).over(before), F.lit(0))
+
+
+def with_global_position(df: DataFrame, order_by: Sequence[str | Column], out: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in the global order ``order_by``.
+
+    Rows are range-partitioned, each range counts its rows, and the running
+    total of those counts (one row per range, broadcast) offsets the local
+    row numbers. No task ever holds more than one range.
+    """
+    pid, local = "_pos_pid", "_pos_local"
+    ordered = _ranged(df, order_by, pid, local)
+    counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(pid, _range_offsets(counts, pid, "_n").alias("_offset"))
+    return (ordered.join(F.broadcast(offsets), pid)
+            .withColumn(out, F.col("_offset") + F.col(local)).drop(pid, local, "_offset"))
+
+
 def _known(pos: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(pos.alias("p"), value.alias("v")))
 
@@ -43,10 +72,7 @@ def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str])
     """
     pid, local, pos = "_fill_pid", "_fill_local", "_fill_pos"
     v = F.col(value)
-    ordered = (df.repartitionByRange(*order_by)
-               .sortWithinPartitions(*order_by)
-               .withColumn(pid, F.spark_partition_id())
-               .withColumn(local, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
+    ordered = _ranged(df, order_by, pid, local)
 
     # One row per range: its size and its first and last known points.
     summary = ordered.groupBy(pid).agg(
@@ -55,8 +81,7 @@ def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str])
         F.max(_known(F.col(local), v)).alias("_last"),
     )
     by_range = Window.orderBy(pid)
-    summary = summary.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    summary = summary.withColumn("_offset", _range_offsets(summary, pid, "_n"))
     summary = summary.select(
         pid, "_offset",
         F.last(_known(F.col("_offset") + F.col("_last.p"), F.col("_last.v")), ignorenulls=True)

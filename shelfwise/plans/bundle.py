@@ -1,9 +1,9 @@
 """The nineteen business results over the wide table, saved as JSON datasets.
 
-Each result is its own job over the saved wide table, so each scan reads only
-the columns that result needs. Results built from another result (the ticket
-rankings, the overall oil correlation) read that saved result instead of the
-wide table.
+The wide table is reduced to three saved roll-ups (see ``plans.rollups``) and
+every result is a small job over them, so the wide table is scanned three
+times rather than nineteen. ``DIRECT_RESULTS`` computes each result straight
+from wide rows, the reference the roll-up path must equal.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exprs import pearson
 from shelfwise.plans import holidays, oil, promotions, sales, tickets
+from shelfwise.plans.rollups import results_from_rollups, saved_rollups
 from shelfwise.plans.wide import wide_from_source, write_wide
 from shelfwise.session import run_together, source_output_dir
 from shelfwise.sources.results import (RESULT_SCHEMAS, read_json_result, read_schema_registry,
@@ -29,12 +29,8 @@ BUNDLE_RESULTS = (
     "bottom_ticket_stores",
 )
 
-# Results read from another saved result, computed after it.
-_DERIVED = {"oil_sales_corr": "oil_sales_monthly", "top_ticket_stores": "store_ticket",
-            "bottom_ticket_stores": "store_ticket"}
-_FOLLOWERS = {"oil_sales_monthly": ("oil_sales_corr",), "store_ticket": ("top_ticket_stores", "bottom_ticket_stores")}
-
-_FROM_WIDE = {
+# Each result computed directly from the wide table.
+DIRECT_RESULTS = {
     "sales_by_family": sales.sales_by_family,
     "top_stores": sales.top_stores,
     "bottom_stores": sales.bottom_stores,
@@ -47,40 +43,37 @@ _FROM_WIDE = {
     "holiday_sensitivity": holidays.holiday_sensitivity,
     "promotion_level_pivot": promotions.promotion_level_pivot,
     "promotion_uplift": promotions.promotion_uplift,
+    "oil_sales_corr": oil.oil_sales_corr,
     "oil_sales_monthly": oil.oil_sales_monthly,
     "oil_lag_corr": oil.oil_lag_corr,
     "oil_corr_by_city": oil.oil_corr_by_city,
     "store_ticket": tickets.store_ticket,
+    "top_ticket_stores": lambda wide: tickets.top_ticket_stores(tickets.store_ticket(wide)),
+    "bottom_ticket_stores": lambda wide: tickets.bottom_ticket_stores(tickets.store_ticket(wide)),
 }
 
 
 def write_analysis_bundle(spark: SparkSession, wide: DataFrame, folder: str) -> DataFrame:
-    """Compute and save the nineteen results under ``folder``; return (result_name, row_count)."""
-    schemas = {}
-
-    def save(name: str) -> None:
-        if name == "oil_sales_corr":
-            monthly = read_json_result(spark, folder, "oil_sales_monthly", RESULT_SCHEMAS["oil_sales_monthly"])
-            result = monthly.agg(pearson("total_sales", "avg_oil_price").alias("correlation")).coalesce(1)
-        elif name in ("top_ticket_stores", "bottom_ticket_stores"):
-            saved = read_json_result(spark, folder, "store_ticket", RESULT_SCHEMAS["store_ticket"])
-            pick = tickets.top_ticket_stores if name == "top_ticket_stores" else tickets.bottom_ticket_stores
-            result = pick(saved)
-        else:
-            result = _FROM_WIDE[name](wide)
-        schemas[name] = result.schema
-        write_json_result(result, folder, name)
-
-    def chain(name: str) -> None:
-        save(name)
-        for follower in _FOLLOWERS.get(name, ()):
-            save(follower)
-
-    # Each result read from the wide table is its own concurrent job; a result read from
-    # another saved result follows it in the same task.
-    run_together([lambda n=n: chain(n) for n in BUNDLE_RESULTS if n not in _DERIVED], max_workers=16)
-    write_schema_registry(spark, folder, schemas)
-    return bundle_counts(spark, folder)
+    """Compute and save the nineteen results under ``folder``; return (result_name, row_count).
+
+    The wide table is reduced to three saved roll-ups first; every result is
+    then a small job over them, and the nineteen writes run concurrently.
+    """
+    results = results_from_rollups(*saved_rollups(wide))
+    run_together([lambda n=n: write_json_result(results[n], folder, n) for n in BUNDLE_RESULTS], max_workers=16)
+    write_schema_registry(spark, folder, {n: results[n].schema for n in BUNDLE_RESULTS})
+    return saved_line_counts(spark, folder)
+
+
+def saved_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(result_name, row_count) of saved results in one scan: each JSON line is one row."""
+    paths = [f"{folder.rstrip('/')}/{name}" for name in BUNDLE_RESULTS]
+    lines = (spark.read.text(paths)
+             .select(F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("result_name"))
+             .groupBy("result_name").agg(F.count(F.lit(1)).alias("row_count")))
+    names = spark.createDataFrame([(n,) for n in BUNDLE_RESULTS], "result_name STRING")
+    return (names.join(lines, "result_name", "left")
+            .select("result_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -39,21 +39,38 @@ def id_batches(sales: DataFrame, n_batches: int) -> list[DataFrame]:
             for i in range(n_batches)]
 
 
+MONTH_KEY = "month_key"
+
+
+def _month_key() -> F.Column:
+    return (F.year("date") * 100 + F.month("date")).alias(MONTH_KEY)
+
+
 def merge_sales_batches(spark: SparkSession, batches: list[DataFrame], target_path: str,
                         work_dir: str) -> DataFrame:
     """Upsert each batch into the target by (date, store_nbr, family), larger ids winning.
 
-    Each merged version is saved before the next batch arrives, which also
-    keeps the lineage short; the final version replaces the target table.
+    The target is partitioned by month. A key's date fixes its month, so a
+    batch only reads and rewrites the month folders it touches: the touched
+    months are staged in ``work_dir`` and then replace just those folders
+    (dynamic partition overwrite). The first batch replaces any earlier
+    target. Reapplying a merged batch changes nothing.
     """
-    current = None
     for i, batch in enumerate(batches):
-        merged = merge_latest(current, batch, SALES_KEY, "id")
-        version = f"{work_dir}/v{i:04d}"
-        merged.write.mode("overwrite").parquet(version)
-        current = spark.read.schema(STORE_SALES).parquet(version)
-    current.write.mode("overwrite").parquet(target_path)
-    return spark.read.schema(STORE_SALES).parquet(target_path)
+        arriving = batch.select(*STORE_SALES.fieldNames(), _month_key())
+        if i == 0:
+            merged = merge_latest(None, arriving, SALES_KEY, "id")
+        else:
+            months = arriving.select(MONTH_KEY).distinct()  # at most one row per calendar month
+            current = spark.read.parquet(target_path).join(F.broadcast(months), MONTH_KEY, "left_semi")
+            merged = merge_latest(current.select(*arriving.columns), arriving, SALES_KEY, "id")
+        stage = f"{work_dir}/batch-{i:04d}"
+        merged.write.partitionBy(MONTH_KEY).parquet(stage)
+        writer = spark.read.parquet(stage).write.partitionBy(MONTH_KEY).mode("overwrite")
+        if i > 0:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(target_path)
+    return spark.read.parquet(target_path).select(*STORE_SALES.fieldNames())
 
 
 def merge_sales_updates_job(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:

@@ -48,7 +48,11 @@ def oil_lag_corr(wide: DataFrame, first_year: int = 2015, last_year: int = 2016,
     Months are kept within the years, then numbered by position, so a missing
     month is skipped over and the first k months have no partner.
     """
-    months = monthly_sales_oil(wide).where(F.col("year").between(first_year, last_year))
+    # A month's figures depend only on its own rows, so rows outside the period are
+    # dropped before aggregating; the date range reaches the Parquet scan as a filter.
+    in_period = F.col("date").between(F.lit(f"{first_year:04d}-01-01").cast("date"),
+                                      F.lit(f"{last_year:04d}-12-31").cast("date"))
+    months = monthly_sales_oil(wide.where(in_period))
     pairs = lagged_pairs(months, "total_sales", "avg_oil_price", ["year", "month"], lags)
     found = pairs.groupBy("lag_months").agg(pearson("total_sales", "avg_oil_price").alias("correlation"))
     every_lag = wide.sparkSession.createDataFrame([(int(k),) for k in lags], "lag_months int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import decimal_zero, exact_mean, exact_sum, exact_total, safe_ratio, pct_change
-from shelfwise.operators.ranking import bottom_k_listed_high_to_low, top_k
+from shelfwise.operators.ranking import bottom_k_listed_high_to_low, rank_within, top_k
 from shelfwise.plans.sqlparts import mean_sql, pct_sql, sum_sql, total_sql
 from shelfwise.plans.wide import over_wide, wide_from_source
 
@@ -90,10 +90,13 @@ def sales_by_store_type_cluster(wide: DataFrame) -> DataFrame:
 
 
 def store_rank_within_state(wide: DataFrame) -> DataFrame:
-    """Each store's total and its rank in its state (1 = highest; ties share, next rank skips)."""
+    """Each store's total and its rank in its state (1 = highest; ties share, next rank skips).
+
+    Ranked over range partitions, so a state holding most stores is still
+    spread over many tasks.
+    """
     totals = wide.groupBy("state", "store_nbr").agg(exact_sum("sales").alias("total_sales"))
-    by_state = Window.partitionBy("state").orderBy(F.desc("total_sales"))
-    return totals.withColumn("rank_in_state", F.rank().over(by_state))
+    return rank_within(totals, "state", "total_sales", "rank_in_state")
 
 
 def family_share_of_store(wide: DataFrame) -> DataFrame:

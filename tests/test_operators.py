@@ -121,3 +121,35 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
                for n in (1, 5, 17)}
     assert len(results) == 1
     assert df.where(F.col("v").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_rank_within_matches_sql_rank(spark, partitions):
+    from pyspark.sql import Window
+
+    from shelfwise.operators.ranking import rank_within
+    rng = random.Random(partitions)
+    # Made-up groups: one holds most rows, one is null, totals repeat to make ties.
+    rows = [(rng.choice(["big"] * 8 + ["small", None]), i, float(rng.randint(0, 30))) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = {r.id: r.rk for r in rank_within(df, "g", "v", "rk").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {r.id: r.rk for r in df.withColumn(
+        "rk", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_global_position_is_a_dense_order(spark, partitions):
+    from shelfwise.operators.timeseries import with_global_position
+    df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "id long, k long")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = sorted((r.position, r.k) for r in with_global_position(df, ["k"]).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [p for p, _ in got] == list(range(1000))
+    assert [k for _, k in got] == sorted(k for _, k in got)

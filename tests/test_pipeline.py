@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from shelfwise.plans import curation
-from shelfwise.plans.bundle import BUNDLE_RESULTS, read_bundle, write_analysis_bundle
+from shelfwise.plans.bundle import BUNDLE_RESULTS, DIRECT_RESULTS, read_bundle, write_analysis_bundle
 from shelfwise.plans.pipeline import Layout, load_stage, publish_stage, run_stages
 from shelfwise.plans.wide import wide_from_source
 from shelfwise.sources.database import DatabaseTarget
@@ -93,17 +93,19 @@ def test_restart_needs_earlier_outputs(spark, sf0001):
         run_stages(spark, sf0001, Layout(fresh_dir()), derby_target(), start="analyse")
 
 
-def test_saved_results_reload_equal(spark, odd_dir):
+def test_saved_results_equal_the_direct_computation(spark, odd_dir):
+    """The roll-up path gives every result exactly as a pass over all wide rows does."""
     wide = wide_from_source(spark, odd_dir)
     folder = fresh_dir()
     counts = {r.result_name: r.row_count for r in write_analysis_bundle(spark, wide, folder).collect()}
     assert set(counts) == set(BUNDLE_RESULTS) and counts["oil_sales_corr"] == 1
     reloaded = read_bundle(spark, folder)
-    from shelfwise.plans import bundle
-    assert_same_rows(spark_rows(reloaded["promotion_level_pivot"]),
-                     spark_rows(bundle._FROM_WIDE["promotion_level_pivot"](wide)), rel=0)
-    assert_same_rows(spark_rows(reloaded["avg_sales_by_city"]),
-                     spark_rows(bundle._FROM_WIDE["avg_sales_by_city"](wide)), rel=0)
+    for name in BUNDLE_RESULTS:
+        direct = DIRECT_RESULTS[name](wide)
+        assert reloaded[name].columns == direct.columns, name
+        exact = not name.startswith("oil_")
+        assert_same_rows(spark_rows(reloaded[name]), spark_rows(direct), rel=0 if exact else 1e-12)
+        assert counts[name] == len(spark_rows(direct))
 
 
 def test_wide_by_month_round_trip(spark, sf0001):
