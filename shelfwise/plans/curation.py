@@ -65,7 +65,10 @@ def merge_sales_batches(spark: SparkSession, batches: list[DataFrame], target_pa
             current = spark.read.parquet(target_path).join(F.broadcast(months), MONTH_KEY, "left_semi")
             merged = merge_latest(current.select(*arriving.columns), arriving, SALES_KEY, "id")
         stage = f"{work_dir}/batch-{i:04d}"
-        merged.write.partitionBy(MONTH_KEY).parquet(stage)
+        # Range-partitioned output: each writer covers a contiguous stretch of months,
+        # so a month gets few files and a very large month still spreads over tasks.
+        (merged.repartitionByRange(MONTH_KEY, "date", "store_nbr")
+         .write.partitionBy(MONTH_KEY).parquet(stage))
         writer = spark.read.parquet(stage).write.partitionBy(MONTH_KEY).mode("overwrite")
         if i > 0:
             writer = writer.option("partitionOverwriteMode", "dynamic")
