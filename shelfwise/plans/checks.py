@@ -67,6 +67,16 @@ def conflicting_sales_keys(sales: DataFrame) -> DataFrame:
         .where(F.col("n_versions") >= 2))
 
 
+def restated_sales_share_by_month(sales: DataFrame) -> DataFrame:
+    """Per (year, month): distinct fact rows, rows restating an earlier (date, store, family)
+    under a new id, and their share, to watch how much late correction each month gets."""
+    versions = (distinct_rows("store_sales", sales).groupBy("date", "store_nbr", "family")
+                .agg(F.count(F.lit(1)).alias("_v")))
+    return (versions.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.sum("_v").alias("n_rows"), F.sum(F.col("_v") - 1).alias("restated_rows"))
+            .withColumn("restated_share", safe_ratio("restated_rows", "n_rows")))
+
+
 def family_catalog(sales: DataFrame) -> DataFrame:
     """Per family: distinct stores and days, rows, first and last date."""
     return distinct_rows("store_sales", sales).groupBy("family").agg(
@@ -178,6 +188,10 @@ def conflicting_sales_keys_job(spark: SparkSession, source_dir: str) -> DataFram
     return conflicting_sales_keys(_sales(spark, source_dir))
 
 
+def restated_sales_share_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restated_sales_share_by_month(_sales(spark, source_dir))
+
+
 def family_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return family_catalog(_sales(spark, source_dir))
 
@@ -238,6 +252,13 @@ SELECT date, store_nbr, family, COUNT(*) AS n_versions, min(id) AS min_id, max(i
        list_sort(list(DISTINCT sales) FILTER (WHERE sales IS NOT NULL)) AS sales_values
 FROM (SELECT DISTINCT * FROM store_sales) GROUP BY date, store_nbr, family HAVING COUNT(*) >= 2"""
 
+RESTATED_SALES_SHARE_BY_MONTH_SQL = """
+WITH v AS (SELECT date, COUNT(*) AS n FROM (SELECT DISTINCT * FROM store_sales) GROUP BY date, store_nbr, family)
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       SUM(n) AS n_rows, SUM(n - 1) AS restated_rows,
+       CAST(SUM(n - 1) AS DOUBLE) / NULLIF(CAST(SUM(n) AS DOUBLE), 0) AS restated_share
+FROM v GROUP BY 1, 2"""
+
 FAMILY_CATALOG_SQL = """
 SELECT family, COUNT(DISTINCT store_nbr) AS n_stores, COUNT(DISTINCT date) AS n_days, COUNT(*) AS n_rows,
        min(date) AS first_date, max(date) AS last_date

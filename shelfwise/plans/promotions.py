@@ -52,6 +52,20 @@ def promotion_uplift_by_store(wide: DataFrame) -> DataFrame:
     return _uplift(wide, "store_nbr")
 
 
+def promotion_lift_by_store_type(wide: DataFrame) -> DataFrame:
+    """Per (store type, family): mean sales with and without promotion and the uplift in percent.
+
+    Shows in which store formats promotions pay for which families; rows of
+    stores missing from the store list form the null type.
+    """
+    promoted = F.col("onpromotion") > 0
+    unpromoted = F.col("onpromotion") == 0
+    return (wide.groupBy("type", "family").agg(
+        exact_mean(F.when(promoted, F.col("sales"))).alias("promo_avg"),
+        exact_mean(F.when(unpromoted, F.col("sales"))).alias("no_promo_avg"))
+        .withColumn("pct_change", pct_change("promo_avg", "no_promo_avg")))
+
+
 def family_promo_elasticity(sales: DataFrame) -> DataFrame:
     """Per family, least-squares line of ln(1 + sales) on ln(1 + promotion count).
 
@@ -88,6 +102,10 @@ def promotion_uplift_by_store_job(spark: SparkSession, source_dir: str) -> DataF
     return promotion_uplift_by_store(wide_from_source(spark, source_dir))
 
 
+def promotion_lift_by_store_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return promotion_lift_by_store_type(wide_from_source(spark, source_dir))
+
+
 def family_promo_elasticity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return family_promo_elasticity(read_tables(spark, source_dir, names=("store_sales",))["store_sales"])
 
@@ -104,6 +122,8 @@ PROMOTION_UPLIFT_SQL = over_wide(_uplift_sql("family") + "\nORDER BY pct_change
 
 PROMOTION_UPLIFT_BY_STORE_SQL = over_wide(_uplift_sql("store_nbr"))
 
+PROMOTION_LIFT_BY_STORE_TYPE_SQL = over_wide(_uplift_sql("type, family"))
+
 FAMILY_PROMO_ELASTICITY_SQL = """
 WITH r AS (
   SELECT family, ln(1 + CAST(onpromotion AS DOUBLE)) AS x, ln(1 + sales) AS y
