@@ -3,7 +3,7 @@
 The wide table is reduced to three saved roll-ups (see ``plans.rollups``) and
 every result is a small job over them, so the wide table is scanned three
 times rather than nineteen. ``DIRECT_RESULTS`` computes each result straight
-from wide rows, the reference the roll-up path must equal.
+from wide rows: the per-row answer the roll-up path must equal.
 """
 
 from __future__ import annotations

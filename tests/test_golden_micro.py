@@ -18,6 +18,7 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def raw(spark):
+    # Made-up stores, prices and holidays, small enough to work every result out by hand.
     rows = {
         "store_sales": [
             (1, D(2015, 12, 24), 1, "A", 10.0, 0), (1, D(2015, 12, 24), 1, "A", 10.0, 0),

@@ -75,7 +75,7 @@ def brute_corr(pairs):
     return None if sxx == 0 or syy == 0 else sxy / math.sqrt(sxx * syy)
 
 
-def test_lagged_correlation_matches_reference_series(spark):
+def test_lagged_correlation_on_a_known_series(spark):
     x = [1, 3, 2, 5, 4]
     y = [5, 2, 6, 4, 10]
     df = spark.createDataFrame([(i, float(y[i]), float(x[i])) for i in range(5)], "t int, y double, x double")
