@@ -35,13 +35,19 @@ def impute(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-# Columns that identify a row of a table: rows equal there are exact copies, so
-# keeping one row per key equals keeping distinct rows, with a far cheaper key.
-COPY_KEYS = {"store_sales": ("id",), "stores": ("store_nbr",)}
+# Columns that identify a store: rows equal there are exact copies, so one row per
+# store number equals the distinct rows. Knowing that key lets the optimizer drop the
+# store join from plans that use no store column, as it can no longer add rows.
+COPY_KEYS = {"stores": ("store_nbr",)}
 
 
 def distinct_rows(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows of a raw table (nulls equal), keyed on its copy key where it has one."""
+    """Distinct rows of a raw table (nulls equal), keyed on its copy key where it has one.
+
+    Other tables use a plain distinct: a hash aggregate on all columns, combined
+    map-side, beats grouping on an id with first() of a string column, which
+    must fall back to a sort-based aggregate.
+    """
     key = COPY_KEYS.get(name)
     return df.dropDuplicates(list(key)) if key else df.distinct()
 
