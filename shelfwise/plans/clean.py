@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +106,26 @@ def read_clean_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]
 
 
 def run_clean(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Clean, save the five tables and the null audit, and return the cleaning report."""
+    """Clean, save the five tables and the null audit, and return the cleaning report.
+
+    The filled oil table feeds the saved table, the audit and the report, so it
+    is kept (memory, spilling to disk) while the stage runs instead of being
+    filled three times.
+    """
     imputed = impute(raw)
-    cleaned = {name: distinct_rows(name, df) for name, df in imputed.items()}
-    run_together([lambda: write_clean_tables(cleaned, out_dir),
-                  lambda: null_audit(imputed).coalesce(1).write.mode("overwrite")
-                  .json(f"{out_dir.rstrip('/')}/_null_audit")])
-    saved = read_clean_tables(spark, out_dir)
-    return cleaning_report(raw, imputed, saved)
+    filled_oil = imputed["oil_prices"].persist(StorageLevel.MEMORY_AND_DISK)
+    imputed["oil_prices"] = filled_oil
+    try:
+        cleaned = {name: distinct_rows(name, df) for name, df in imputed.items()}
+        run_together([lambda: write_clean_tables(cleaned, out_dir),
+                      lambda: null_audit(imputed).coalesce(1).write.mode("overwrite")
+                      .json(f"{out_dir.rstrip('/')}/_null_audit")])
+        saved = read_clean_tables(spark, out_dir)
+        report = cleaning_report(raw, imputed, saved)
+        rows = report.collect()
+    finally:
+        filled_oil.unpersist()
+    return spark.createDataFrame(rows, report.schema)
 
 
 def oil_price_filled_job(spark: SparkSession, source_dir: str) -> DataFrame:
