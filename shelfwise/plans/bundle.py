@@ -1,8 +1,8 @@
 """The nineteen business results over the wide table, saved as JSON datasets.
 
-The wide table is reduced to three saved roll-ups (see ``plans.rollups``) and
-every result is a small job over them, so the wide table is scanned three
-times rather than nineteen. ``DIRECT_RESULTS`` computes each result straight
+One grouping-sets aggregation reduces the wide table to three saved roll-ups
+(see ``plans.rollups``) and every result is a small job over them, so the
+wide table is scanned once rather than nineteen times. ``DIRECT_RESULTS`` computes each result straight
 from wide rows: the per-row answer the roll-up path must equal.
 """
 
@@ -69,7 +69,7 @@ def saved_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(result_name, row_count) of saved results in one scan: each JSON line is one row."""
     paths = [f"{folder.rstrip('/')}/{name}" for name in BUNDLE_RESULTS]
     lines = (spark.read.text(paths)
-             .select(F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("result_name"))
+             .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("result_name"))
              .groupBy("result_name").agg(F.count(F.lit(1)).alias("row_count")))
     names = spark.createDataFrame([(n,) for n in BUNDLE_RESULTS], "result_name STRING")
     return (names.join(lines, "result_name", "left")
