@@ -60,8 +60,9 @@ def write_analysis_bundle(spark: SparkSession, wide: DataFrame, folder: str) ->
     then a small job over them, and the nineteen writes run concurrently.
     """
     results = results_from_rollups(*saved_rollups(wide))
-    run_together([lambda n=n: write_json_result(results[n], folder, n) for n in BUNDLE_RESULTS], max_workers=16)
-    write_schema_registry(spark, folder, {n: results[n].schema for n in BUNDLE_RESULTS})
+    schemas = {n: results[n].schema for n in BUNDLE_RESULTS}
+    run_together([lambda n=n: write_json_result(results[n], folder, n) for n in BUNDLE_RESULTS]
+                 + [lambda: write_schema_registry(spark, folder, schemas)], max_workers=20)
     return saved_line_counts(spark, folder)
 
 
