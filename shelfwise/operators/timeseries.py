@@ -47,7 +47,10 @@ def with_global_position(df: DataFrame, order_by: Sequence[str | Column], out: s
 
     Rows are range-partitioned, each range counts its rows, and the running
     total of those counts (one row per range, broadcast) offsets the local
-    row numbers. No task ever holds more than one range.
+    row numbers. No task ever holds more than one range. Rows tied on
+    ``order_by`` may swap positions when a lost task is recomputed, so use a
+    total order where single positions matter; the first position of each
+    tie group is always stable.
     """
     pid, local = "_pos_pid", "_pos_local"
     ordered = _ranged(df, order_by, pid, local)
