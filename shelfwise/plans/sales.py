@@ -89,6 +89,12 @@ def sales_by_store_type_cluster(wide: DataFrame) -> DataFrame:
         F.count_distinct("store_nbr").alias("n_stores"))
 
 
+def store_type_month_sales(wide: DataFrame) -> DataFrame:
+    """Total and mean sales per (store type, year, month), to follow store formats over time."""
+    return (wide.groupBy("type", F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(exact_sum("sales").alias("total_sales"), exact_mean("sales").alias("avg_sales")))
+
+
 def store_rank_within_state(wide: DataFrame) -> DataFrame:
     """Each store's total and its rank in its state (1 = highest; ties share, next rank skips).
 
@@ -191,6 +197,10 @@ def sales_by_store_type_cluster_job(spark: SparkSession, source_dir: str) -> Dat
     return sales_by_store_type_cluster(wide_from_source(spark, source_dir))
 
 
+def store_type_month_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_type_month_sales(wide_from_source(spark, source_dir))
+
+
 def store_rank_within_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_rank_within_state(wide_from_source(spark, source_dir))
 
@@ -262,6 +272,11 @@ SELECT type, cluster, {sum_sql('sales')} AS total_sales, {mean_sql('sales')} AS
        COUNT(DISTINCT store_nbr) AS n_stores
 FROM wide GROUP BY type, cluster""")
 
+STORE_TYPE_MONTH_SALES_SQL = over_wide(f"""
+SELECT type, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       {sum_sql('sales')} AS total_sales, {mean_sql('sales')} AS avg_sales
+FROM wide GROUP BY 1, 2, 3""")
+
 STORE_RANK_WITHIN_STATE_SQL = over_wide(f"""
 SELECT state, store_nbr, total_sales,
        CAST(rank() OVER (PARTITION BY state ORDER BY total_sales DESC) AS INTEGER) AS rank_in_state
