@@ -136,3 +136,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     named = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that have the smallest id of their group, once each.
+
+    Rows that share an id but not their text are told apart by text. Rows without an id stay.
+    """
+    groups = saved(spark, near_duplicate_groups(spark, docs, id_col, text_col, **options).select(
+        F.col(id_col).alias("id"), "component_id"), "near-duplicates")
+    left = docs.join(groups.where(F.col("id") != F.col("component_id")), docs[id_col] == F.col("id"), "left_anti")
+    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates([id_col, text_col])

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, contamination, language, licenses, near_duplicates, repeated_passages, sharding
+from shelfwise.llm import (bpe, contamination, language, licenses, near_duplicates, pseudonyms, repeated_passages, search, sharding,
+                           web_archive)
+from shelfwise.session import scratch_dir
 
+#: Environment variable with the key of the surrogates. Without it every run draws a key of its own.
+SURROGATE_KEY = "SHELFWISE_SURROGATE_KEY"
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
 
 
@@ -16,6 +21,10 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def surrogate_key() -> str:
+    return os.environ.get(SURROGATE_KEY) or secrets.token_hex(32)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(spark, _table(spark, source_dir, "documents"))
@@ -68,3 +77,29 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Words of every document that repeat a passage of 20 words from an earlier place, and a digest of the rest."""
     kept = repeated_passages.remove_repeated_passages(spark, _table(spark, source_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back, and describe each page's record."""
+    path = scratch_dir(spark, "archives")
+    pages = _table(spark, source_dir, "pages")
+    web_archive.write_archives(spark, pages, path)
+    records = web_archive.read_archives(spark, path)
+    key = pages.schema["page_id"].dataType
+    read = F.col("payload").isNotNull()
+    return records.select(
+        F.col("record_id").cast(key).alias("page_id"),
+        F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(read, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type",
+        F.col("refers_to").cast(key).alias("refers_to"))
+
+
+def documents_without_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return pseudonyms.replace_personal_data(spark, _table(spark, source_dir, "documents"), surrogate_key())
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every fiftieth one, taken as a query."""
+    docs = _table(spark, source_dir, "documents")
+    return search.search(spark, docs, docs.where(F.col("doc_id") % 50 == 0), k=10)

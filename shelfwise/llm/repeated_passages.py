@@ -7,14 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.llm.components import saved
 from shelfwise.llm.words import SPACED, WordBlock, as_bytes, pair_hashes, window_hashes, word_blocks, word_hashes
 
 #: Bits of the table of repeated half windows that tasks receive: 16 MB, whatever the corpus holds.
 FILTER_BITS = 27
+#: Half windows at this many places or more are hot: the windows around them are compared in two rounds.
+HOT = 10_000
+SALTS = 64
 _TEXT_KEY = 0x7FFFFFFF
 
 
@@ -58,42 +62,55 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(_TEXT_KEY))
 
 
-def later_windows(spark: SparkSession, docs: DataFrame, size: int, filter_bits: int = FILTER_BITS) -> DataFrame:
+def _is_set(table: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    slots = hashes >> np.uint64(64 - bits)
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def later_windows(spark: SparkSession, docs: DataFrame, size: int, filter_bits: int = FILTER_BITS, hot: int = HOT) -> DataFrame:
     """(id, text_key, starts): windows of ``docs(id, text)`` whose words also stand at an earlier place.
 
     Only windows around a repeated half window are extended to full length and compared. The table
-    of repeated halves may let others through, never hold any back, so the result is exact.
+    of repeated halves may let others through, never hold any back, so the result is exact. All
+    but the first of equal windows are later ones. Where a half stands at ``hot`` places or more,
+    its windows are first compared in ``SALTS`` parts, and the first of each part once more.
     """
-    repeated = spark.sparkContext.broadcast(_bit_table(_repeated_anchors(docs, size), filter_bits))
+    halves = saved(spark, _repeated_anchors(docs, size), "repeated-halves")
+    repeated = spark.sparkContext.broadcast(_bit_table(halves, filter_bits))
+    crowded = spark.sparkContext.broadcast(_bit_table(halves.where(F.col("n") >= hot), filter_bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, six = repeated.value, np.uint64(6)
         for batch in batches:
             texts = as_bytes(batch.column(1))
             for block in word_blocks(texts, SPACED):
                 starts, halves, anchors = _windows(block, size)
-                slots = halves[anchors] >> np.uint64(64 - filter_bits)
-                starts = starts[(table[slots >> six] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)]
+                chosen = _is_set(repeated.value, halves[anchors], filter_bits)
+                starts, anchors = starts[chosen], anchors[chosen]
                 if not len(starts):
                     continue
                 doc = np.searchsorted(block.first, starts, side="right") - 1
                 keys = np.zeros(len(block.first), np.int64)
                 for k in np.unique(doc).tolist():
                     keys[k] = (xxhash.xxh64_intdigest(texts[block.begin + k], 42) & _TEXT_KEY) << 32
+                salts = _is_set(crowded.value, halves[anchors], filter_bits) * (1 + (keys[doc] >> 32) % SALTS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pair_hashes(halves[starts], halves[starts + size // 2]).view(np.int64)), batch.column(0).take(pa.array(doc + block.begin)),
-                     pa.array(keys[doc] | (starts - block.first[doc]))], ["hash", "id", "place"])
+                     pa.array(keys[doc] | (starts - block.first[doc])),
+                     pa.array(salts.astype(np.int8))], ["hash", "id", "place", "salt"])
 
-    schema = T.StructType([T.StructField("hash", T.LongType()), docs.schema["id"], T.StructField("place", T.LongType())])
+    schema = T.StructType([T.StructField("hash", T.LongType()), docs.schema["id"], T.StructField("place", T.LongType()),
+                           T.StructField("salt", T.ByteType())])
     windows = docs.select("id", "text").mapInArrow(run, schema)
-    first = windows.groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = windows.join(first, "hash").where(F.struct("id", "place") > F.col("first"))
+    in_part = windows.withColumn("n", F.rank().over(Window.partitionBy("hash", "salt").orderBy("id", "place")))
+    firsts = in_part.where((F.col("salt") > 0) & (F.col("n") == 1)).select("hash", "id", "place")
+    across = firsts.withColumn("n", F.rank().over(Window.partitionBy("hash").orderBy("id", "place")))
+    later = in_part.where("n > 1").select("id", "place").unionByName(across.where("n > 1").select("id", "place"))
     return later.groupBy("id", F.shiftright("place", 32).alias("text_key")).agg(
         F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("starts"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             size: int = 20, filter_bits: int = FILTER_BITS) -> DataFrame:
+                             size: int = 20, filter_bits: int = FILTER_BITS, hot: int = HOT) -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by single spaces.
 
     Words are cut at ASCII white space and compared as they are. A word goes if it lies in a run
@@ -105,7 +122,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str =
     if size % 2 or size < 4:
         raise ValueError("size must be even and at least 4")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    later = later_windows(spark, plain, size, filter_bits)
+    later = later_windows(spark, plain, size, filter_bits, hot)
     joined = plain.join(later, plain["id"].eqNullSafe(later["id"]) & (_text_key(plain["text"]) == later["text_key"]), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.near_duplicates import close_links, near_duplicate_groups
+from shelfwise.llm.near_duplicates import close_links, near_duplicate_groups, without_near_duplicates
 
 
 def slow_fingerprint(text):
@@ -48,6 +48,9 @@ def test_groups_match_brute_force(spark):
         got = near_duplicate_groups(spark, docs, paired=paired)
         assert sorted(map(tuple, got.collect()), key=str) == expected
     assert near_duplicate_groups(spark, docs.limit(0)).collect() == []
+    left = without_near_duplicates(spark, docs)
+    assert left.columns == docs.columns
+    assert sorted(r["doc_id"] for r in left.where("doc_id is not null").collect()) == sorted({g for g in lowest.values() if g})
 
 
 @pytest.mark.parametrize("paired", [1, 8, 10_000])
