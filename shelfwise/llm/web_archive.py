@@ -104,7 +104,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("piece"), "value")
-    pieces = saved(spark, raw.withColumn("bytes", F.octet_length("value")).withColumn("header", F.substring_index("value", BLANK, 1)), "pieces")
+    pieces = saved(spark, raw, "pieces").withColumn("bytes", F.octet_length("value")).withColumn("header", F.substring_index("value", BLANK, 1))
     inner = saved(spark, _record_starts(spark, pieces), "inner-pieces")
     joined = inner.unionByName(inner.select(F.col("owner").alias("piece"), "owner").distinct())
     whole = pieces.join(inner.select("piece").unionByName(inner.select(F.col("owner").alias("piece"))).distinct(), "piece", "left_anti")
