@@ -23,21 +23,20 @@ TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Señor", "Se
 SHARED_DOMAINS = "example|gmail|googlemail|yahoo|hotmail|outlook|icloud|gmx|web|proton"
 
 _given = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-_surname = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
-#: What is found, most specific first: the patterns are tried in this order at each place.
+_titles = "|".join(TITLES)
+#: What is found, most specific first. Each pattern fails within a few characters at most places, and none looks back.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+",
-    "cloud_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=(?i:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9+/_-]{16,}",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "card": r"(?<![\w.])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)",
-    "given": rf"(?<!\p{{L}})(?:{_given})(?= {_surname})",
-    "surname": rf"(?<=(?<!\p{{L}})(?:{_given}|(?:{'|'.join(TITLES)})\.?) ){_surname}",
+    "email": r"[\w.+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
+    "cloud_key": r"AKIA[0-9A-Z]{16}(?!\w)",
+    "secret": r"(?=[TtSsPpAa])(?i:token|secret|password|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{16,}",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
+    "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
+    "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
+    "phone": r"(?:\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)",
+    "person": rf"(?=\p{{Lu}})(?:{_given}|(?:{_titles})\.?) \p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
 #: A character is replaced by one of its own class, so words stay pronounceable and numbers valid.
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
@@ -55,15 +54,16 @@ def _kind(entity: Column) -> Column:
     whole = lambda p: entity.rlike(f"^(?:{p})$")
     return (F.when(entity.contains("@"), "email").when(whole(r"AKIA[0-9A-Z]{16}"), "cloud_key").when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"), "ip")
             .when(whole(r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"), "card").when(whole(r"\d{3}-\d{2}-\d{4}"), "social")
-            .when(whole(r"[+(\d][\d() .-]+"), "phone").when(whole(r"[A-Z]{2}\d{2}[A-Z0-9 ]+"), "iban").when(whole(_given), "given")
-            .when(whole(r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"), "surname").otherwise("secret"))
+            .when(whole(r"[+(\d][\d() .-]+"), "phone").when(whole(r"[A-Z]{2}\d{2}[A-Z0-9 ]+"), "iban")
+            .when(whole(r"\p{Lu}\p{Ll}+\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"), "person").otherwise("secret"))
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
-    """One spelling for all ways to write an entity: the last ten digits of a phone number, bare digits of a card."""
+    """One spelling for all ways to write an entity: the last ten digits of a phone number, a surname alone."""
     return (F.when(kind == "phone", F.regexp_extract(F.regexp_replace(entity, r"\D", ""), r"(\d{1,10})$", 1))
             .when(kind.isin("card", "social"), F.regexp_replace(entity, r"\D", "")).when(kind == "iban", F.regexp_replace(entity, " ", ""))
-            .when(kind.isin("email", "surname"), F.lower(entity)).otherwise(entity))
+            .when(kind == "email", F.lower(entity)).when(kind == "person", F.concat(F.lit("Dr "), F.substring_index(entity, " ", -1)))
+            .when(kind == "secret", F.concat(F.lit("key="), F.regexp_extract(entity, r"[\w+/-]+$", 0))).otherwise(entity))
 
 
 def _replaced(char: Column, number: Column, classes: list[str]) -> Column:
@@ -88,7 +88,7 @@ def _scrambled(entity: Column, kind: Column, digest: Column, head: Column, tail:
         return F.when((i <= head) | (i > F.length(entity) - tail), char).otherwise(_replaced(char, _number(digest, rest), classes))
 
     places = F.sequence(F.lit(1), F.length(entity))
-    hexadecimal = (kind == "card") | ((kind == "secret") & entity.rlike("^[0-9a-f]+$|^[0-9A-F]+$"))
+    hexadecimal = (kind == "card") | ((kind == "secret") & entity.rlike("[=: \"'](?:[0-9a-f]+|[0-9A-F]+)$"))
     return F.when(hexadecimal, F.array_join(F.transform(places, lambda i: one(i, DIGITS_OR_HEX)), "")).otherwise(
         F.array_join(F.transform(places, lambda i: one(i, CLASSES)), ""))
 
@@ -103,13 +103,16 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
     def by_kind(kind: Column) -> Column:
         def with_digest(digest: Column) -> Column:
-            names = F.lit("")
+            names = F.substring_index(entity, " ", 1)
             for group in GIVEN_NAMES.values():
                 listed = F.array(*map(F.lit, group))
                 step = F.pmod(F.xxhash64(F.lit(key), F.lit(group[0])), F.lit(len(group) - 1)) + 1
-                names = F.when(entity.isin(group), F.get(listed, ((F.array_position(listed, entity) - 1 + step) % len(group)).cast("int"))).otherwise(names)
+                place = F.array_position(listed, F.substring_index(entity, " ", 1))
+                names = F.when(place > 0, F.get(listed, ((place - 1 + step) % len(group)).cast("int"))).otherwise(names)
             head = (F.when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)))
-                    .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1).otherwise(0))
+                    .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
+                    .when(kind == "person", F.instr(entity, " ")).when(kind == "secret", F.length(F.regexp_replace(entity, r"[\w+/-]+$", "")))
+                    .otherwise(0))
             tail = F.when(kind == "email", F.length(F.regexp_extract(
                 entity, rf"(?i)@(?:[\w-]+\.)*(?:{SHARED_DOMAINS})\.[a-z.]+$|\.[\w-]+$", 0))).otherwise(0)
             plain = _scrambled(entity, kind, digest, head, tail)
@@ -119,8 +122,9 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
                 F.regexp_replace(F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), d), r"\D", "")))
             card = F.when(F.call_function("luhn_check", F.regexp_replace(entity, r"\D", "")),
                           F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), F.get(last_digit, F.lit(0)))).otherwise(plain)
-            return (F.when(kind == "given", names).when(kind == "ip", octets).when(kind == "card", card)
-                    .when(kind == "email", F.concat(longer, plain)).when(kind == "surname", F.concat(plain, longer)).otherwise(plain))
+            person = F.concat(names, F.lit(" "), F.substring_index(plain, " ", -1), longer)
+            return (F.when(kind == "person", person).when(kind == "ip", octets).when(kind == "card", card)
+                    .when(kind == "email", F.concat(longer, plain)).otherwise(plain))
 
         secret = F.concat_ws("|", F.lit(key), kind, _canonical(entity, kind), attempt.cast("string"))
         return _let(F.sha2(secret, 512), with_digest)
@@ -132,7 +136,7 @@ def _collisions(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame
     """(kind, canonical, attempt) of entities whose first surrogate was taken, by another or as a real entity."""
     state = saved(spark, entities.select("kind", "canonical", F.lit(0).alias("attempt")), "entities")
     for _ in range(ROUNDS):
-        made = state.where("kind != 'given'").withColumn("made", surrogate(F.col("canonical"), F.col("attempt"), key))
+        made = state.withColumn("made", surrogate(F.col("canonical"), F.col("attempt"), key))
         made = saved(spark, made.withColumn("made", _canonical(F.col("made"), F.col("kind"))), "surrogates")
         owner = made.groupBy("kind", "made").agg(F.min(F.struct("attempt", "canonical")).alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = made.join(owner.where("n > 1"), ["kind", "made"]).where(F.struct("attempt", "canonical") != F.col("owner"))
@@ -167,8 +171,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     # Few texts hold an entity with a later attempt: their list is mostly small enough for the planner to broadcast.
     plain = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), digest.alias("text_key"))
     joined = plain.join(tries, "text_key", "left")
-    made = F.transform(F.regexp_extract_all("text", F.lit(ANY), 0),
-                       lambda e: surrogate(e, F.coalesce(F.try_element_at("tries", e), F.lit(0)), key))
+    found = F.regexp_extract_all("text", F.lit(ANY), 0)
+    made = F.transform(found, lambda e: surrogate(e, F.coalesce(F.try_element_at("tries", e), F.lit(0)), key))
     between = F.split("text", ANY, -1)
-    text = F.array_join(F.flatten(F.zip_with(between, made, lambda b, m: F.array(b, F.coalesce(m, F.lit(""))))), "")
+    text = F.when(F.size(found) == 0, F.col("text")).otherwise(F.array_join(F.flatten(F.zip_with(between, made, lambda b, m: F.array(b, F.coalesce(m, F.lit(""))))), ""))
     return joined.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
