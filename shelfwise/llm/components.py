@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import scratch_dir
-
-
-def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back: it is computed once and outlives executors."""
-    path = scratch_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from shelfwise.session import saved
 
 
 def _hang_on_smallest(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.llm.columns import add_columns
-from shelfwise.llm.components import saved
+from shelfwise.session import saved
 from shelfwise.llm.words import ALPHANUMERIC, as_bytes, window_hashes, word_blocks, word_hashes
 
 #: Windows broadcast at a time, about 100 MB. A larger benchmark is scanned for in several passes.

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.components import connected_components, saved
+from shelfwise.llm.components import connected_components
 from shelfwise.llm.words import SPACED, WordBlock, as_bytes, word_blocks, xxh64
+from shelfwise.session import saved
 
 SEED = 42
 #: References: the empty fingerprint, and one with two bits set for each of the 32 bit pairs.

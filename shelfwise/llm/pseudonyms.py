@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import saved
+from shelfwise.session import saved
 
 #: Common given names by gender and script; a surrogate comes from the same list.
 GIVEN_NAMES = {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.components import saved
+from shelfwise.session import saved
 from shelfwise.llm.words import SPACED, WordBlock, as_bytes, pair_hashes, window_hashes, word_blocks, word_hashes
 
 #: Bits of the table of repeated half windows that tasks receive: 16 MB, whatever the corpus holds.

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import saved
+from shelfwise.session import saved
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
