@@ -6,6 +6,5 @@ from shelfwise.functions.exprs import (
     national_holiday,
     pct_change,
     pearson,
-    promoted,
     safe_ratio,
 )

@@ -70,8 +70,3 @@ def national_holiday(locale: str = "locale", holiday_type: str = "type_right",
             & (F.col(holiday_type) != F.lit("Work Day"))
             & (F.col(transferred) != F.lit(True)))
     return F.coalesce(flag, F.lit(False))
-
-
-def promoted(onpromotion: str = "onpromotion") -> Column:
-    """True when some items were on promotion, false at 0, null when unknown."""
-    return F.col(onpromotion) > F.lit(0)

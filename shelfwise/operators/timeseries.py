@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import saved
+
 ARRIVAL_COL = "_arrival"
 _LOCAL_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -29,11 +30,16 @@ def with_arrival_order(df: DataFrame, col: str = ARRIVAL_COL) -> DataFrame:
 
 
 def _ranged(df: DataFrame, order_by: Sequence[str | Column], pid: str, local: str) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order_by``, tagged with their partition and local row number."""
-    return (df.repartitionByRange(*order_by)
-            .sortWithinPartitions(*order_by)
-            .withColumn(pid, F.spark_partition_id())
-            .withColumn(local, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
+    """Rows range-partitioned and sorted on ``order_by``, tagged with their partition and local row number.
+
+    The tagged rows are saved: a second computation could cut the ranges elsewhere, and counts of
+    one cut do not fit the rows of another.
+    """
+    tagged = (df.repartitionByRange(*order_by)
+              .sortWithinPartitions(*order_by)
+              .withColumn(pid, F.spark_partition_id())
+              .withColumn(local, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
+    return saved(df.sparkSession, tagged, "ranges")
 
 
 def _range_offsets(counts: DataFrame, pid: str, n: str) -> Column:
@@ -110,21 +116,6 @@ def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str])
     return filled.select(*df.columns)
 
 
-def fill_forward(df: DataFrame, value: str, order_by: Sequence[str],
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Carry the last known value forward along ``order_by`` within ``partition_by``."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
-
-
-def fill_backward(df: DataFrame, value: str, order_by: Sequence[str],
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Carry the next known value back; a running frame over the reversed order."""
-    w = (Window.partitionBy(*partition_by).orderBy(*[F.desc(c) for c in order_by])
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
-
-
 def event_offsets(anchors: DataFrame, date_col: str = "date", offsets: Sequence[int] = (-3, -2, -1, 1, 2, 3),
                   anchor_col: str = "anchor_date", offset_col: str = "day_offset") -> DataFrame:
     """Expand each anchor date to (anchor_date, day_offset, date = anchor_date + offset)."""
@@ -157,14 +148,6 @@ def day_number(c: str | Column) -> Column:
     return F.unix_date(F.col(c) if isinstance(c, str) else c)
 
 
-def trailing_days_sum(df: DataFrame, value: str, date_col: str, days: int,
-                      partition_by: Sequence[str], out: str) -> DataFrame:
-    """Sum of ``value`` over the trailing ``days`` calendar days (current day included)."""
-    w = (Window.partitionBy(*partition_by).orderBy(day_number(date_col))
-         .rangeBetween(-(days - 1), 0))
-    return df.withColumn(out, F.sum(value).over(w))
-
-
 def ewma_by_group(df: DataFrame, group: str, order_col: str, value: str, alpha: float,
                   out: str = "smoothed") -> DataFrame:
     """Exponential smoothing per group: s = x on the first row, then alpha * x + (1 - alpha) * s.
@@ -177,13 +160,7 @@ def ewma_by_group(df: DataFrame, group: str, order_col: str, value: str, alpha:
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, kind="stable").reset_index(drop=True)
-        values = pdf[value].to_numpy(dtype="float64")
-        result = np.empty(len(values))
-        state = np.nan
-        for i, x in enumerate(values):
-            state = x if i == 0 else alpha * x + (1.0 - alpha) * state
-            result[i] = state
-        pdf[out] = result
+        pdf[out] = pdf[value].astype("float64").ewm(alpha=alpha, adjust=False).mean()
         return pdf
 
     return df.groupBy(group).applyInPandas(smooth, schema)

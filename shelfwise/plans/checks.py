@@ -52,6 +52,18 @@ def store_first_last_sale(sales: DataFrame) -> DataFrame:
         .withColumn("coverage", safe_ratio("active_days", F.datediff("last_date", "first_date") + 1)))
 
 
+def store_closure_days(sales: DataFrame) -> DataFrame:
+    """Per store, the days between its first and last sales row on which it has none."""
+    after = Window.partitionBy("store_nbr").orderBy("date")
+    gaps = sales.select("store_nbr", "date").distinct().withColumn("next", F.lead("date").over(after)).where(
+        F.date_diff("next", "date") > 1)
+    return gaps.select("store_nbr", F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next", 1))).alias("date"))
+
+
+def store_closure_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_closure_days(_sales(spark, source_dir))
+
+
 def zero_sales_share_by_family(sales: DataFrame) -> DataFrame:
     """Per family: rows with known sales, rows with exactly zero sales, and their share."""
     return (distinct_rows("store_sales", sales).groupBy("family").agg(
@@ -242,6 +254,12 @@ SELECT store_nbr, min(date) AS first_date, max(date) AS last_date, COUNT(DISTINC
        CAST(COUNT(DISTINCT date) AS DOUBLE) / NULLIF(CAST(max(date) - min(date) + 1 AS DOUBLE), 0) AS coverage
 FROM store_sales GROUP BY store_nbr"""
 
+STORE_CLOSURE_DAYS_SQL = """
+WITH span AS (SELECT store_nbr, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+  FROM store_sales GROUP BY store_nbr)
+SELECT * FROM span ANTI JOIN store_sales USING (store_nbr, date)
+"""
+
 ZERO_SALES_SHARE_BY_FAMILY_SQL = """
 SELECT family, COUNT(sales) AS n_rows, COUNT(*) FILTER (WHERE sales = 0) AS zero_rows,
        CAST(COUNT(*) FILTER (WHERE sales = 0) AS DOUBLE) / NULLIF(CAST(COUNT(sales) AS DOUBLE), 0) AS zero_share

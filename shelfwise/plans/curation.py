@@ -3,13 +3,14 @@ and the wide table saved in year and month folders."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.merge import merge_latest
 from shelfwise.plans.checks import invalid_sales_rows
 from shelfwise.plans.wide import wide_from_source
-from shelfwise.session import scratch_dir, source_output_dir
+from shelfwise.session import saved, scratch_dir, source_output_dir
 from shelfwise.sources.schemas import STORE_SALES
 from shelfwise.sources.tables import read_tables
 
@@ -46,42 +47,45 @@ def _month_key() -> F.Column:
     return (F.year("date") * 100 + F.month("date")).alias(MONTH_KEY)
 
 
-def merge_sales_batches(spark: SparkSession, batches: list[DataFrame], target_path: str,
-                        work_dir: str) -> DataFrame:
-    """Upsert each batch into the target by (date, store_nbr, family), larger ids winning.
+def current_sales(spark: SparkSession, target_path: str) -> DataFrame:
+    """The sales table kept at ``target_path``: per key, the row with the largest id merged so far."""
+    log = spark.read.parquet(target_path).select(*STORE_SALES.fieldNames())
+    return merge_latest(None, log, SALES_KEY, "id")
 
-    The target is partitioned by month. A key's date fixes its month, so a
-    batch only reads and rewrites the month folders it touches: the touched
-    months are staged in ``work_dir`` and then replace just those folders
-    (dynamic partition overwrite). The first batch replaces any earlier
-    target. Reapplying a merged batch changes nothing.
+
+def merge_sales_batch(spark: SparkSession, batch: DataFrame, target_path: str) -> None:
+    """Upsert ``batch`` into the table at ``target_path`` by (date, store_nbr, family), larger ids winning.
+
+    Only rows that are new or replace an older one are appended, in folders by month; nothing is
+    rewritten, and of the table only keys and ids in the months of the batch are read. A batch
+    merged before adds no row.
     """
-    for i, batch in enumerate(batches):
-        arriving = batch.select(*STORE_SALES.fieldNames(), _month_key())
-        if i == 0:
-            merged = merge_latest(None, arriving, SALES_KEY, "id")
-        else:
-            months = arriving.select(MONTH_KEY).distinct()  # at most one row per calendar month
-            current = spark.read.parquet(target_path).join(F.broadcast(months), MONTH_KEY, "left_semi")
-            merged = merge_latest(current.select(*arriving.columns), arriving, SALES_KEY, "id")
-        stage = f"{work_dir}/batch-{i:04d}"
-        # Range-partitioned output: each writer covers a contiguous stretch of months,
-        # so a month gets few files and a very large month still spreads over tasks.
-        (merged.repartitionByRange(MONTH_KEY, "date", "store_nbr")
-         .write.partitionBy(MONTH_KEY).parquet(stage))
-        writer = spark.read.parquet(stage).write.partitionBy(MONTH_KEY).mode("overwrite")
-        if i > 0:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(target_path)
-    return spark.read.parquet(target_path).select(*STORE_SALES.fieldNames())
+    arriving = merge_latest(None, batch.select(*STORE_SALES.fieldNames()), SALES_KEY, "id").withColumn(MONTH_KEY, _month_key())
+    try:
+        log = spark.read.parquet(target_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        months = arriving.select(MONTH_KEY).distinct()  # at most one row per calendar month
+        known = log.join(F.broadcast(months), MONTH_KEY, "left_semi").groupBy(*SALES_KEY).agg(F.max("id").alias("_known"))
+        arriving = arriving.join(known, list(SALES_KEY), "left").where("_known is null or id > _known").drop("_known")
+    (saved(spark, arriving, "merge-sales").repartitionByRange(MONTH_KEY, "date", "store_nbr")
+     .write.mode("append").partitionBy(MONTH_KEY).parquet(target_path))
+
+
+def compact_sales(spark: SparkSession, target_path: str, new_path: str) -> None:
+    """Write the current table without its replaced rows to ``new_path``, to take the place of the old one."""
+    (current_sales(spark, target_path).withColumn(MONTH_KEY, _month_key()).repartitionByRange(MONTH_KEY, "date", "store_nbr")
+     .write.partitionBy(MONTH_KEY).parquet(new_path))
 
 
 def merge_sales_updates_job(spark: SparkSession, source_dir: str, n_batches: int = 4) -> DataFrame:
-    """Treat store_sales as batches arriving in id order and merge them into a current sales table."""
-    sales = read_tables(spark, source_dir, names=("store_sales",))["store_sales"]
-    return merge_sales_batches(spark, id_batches(sales, n_batches),
-                               source_output_dir(spark, source_dir, "current_sales"),
-                               scratch_dir(spark, "merge-sales"))
+    """Treat store_sales as batches arriving in id order and merge them into a new current sales table."""
+    target = scratch_dir(spark, "current-sales")
+    for batch in id_batches(read_tables(spark, source_dir, names=("store_sales",))["store_sales"], n_batches):
+        merge_sales_batch(spark, batch, target)
+    return current_sales(spark, target)
 
 
 def write_wide_by_month(wide: DataFrame, path: str) -> DataFrame:

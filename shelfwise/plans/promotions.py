@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exprs import exact_mean, pct_change
+from shelfwise.functions.exprs import exact_mean, exact_sum, pct_change
 from shelfwise.plans.sqlparts import mean_sql, pct_sql
-from shelfwise.session import checkpoint_root
+from shelfwise.session import saved
 from shelfwise.plans.wide import over_wide, wide_from_source
 from shelfwise.plans.clean import distinct_rows
 from shelfwise.sources.tables import read_tables
@@ -16,20 +16,15 @@ from shelfwise.sources.tables import read_tables
 def promotion_level_pivot(wide: DataFrame) -> DataFrame:
     """One row per family, one column per distinct promotion count holding the mean sales.
 
-    Means are reduced per (family, count) first and saved to the checkpoint
-    folder, so the pivot only reshapes that small table and the wide table is
-    read once. The distinct counts name the columns, so they are looked up
-    first; their number is capped by ``spark.sql.pivotMaxValues``.
+    Means are reduced per (family, count) first and saved, so the pivot only
+    reshapes that small table and the wide table is read once. The distinct
+    counts name the columns, however many there are, so they are looked up first.
     Rows with an unknown count feed no column but keep their family listed.
     """
     spark = wide.sparkSession
-    checkpoint_root(spark)
-    means = wide.groupBy("family", "onpromotion").agg(exact_mean("sales").alias("_avg")).checkpoint(eager=True)
-    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
+    means = saved(spark, wide.groupBy("family", "onpromotion").agg(exact_mean("sales").alias("_avg")), "promotion-levels")
     values = [r[0] for r in means.where(F.col("onpromotion").isNotNull()).select("onpromotion")
-              .distinct().orderBy("onpromotion").limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct promotion counts; raise spark.sql.pivotMaxValues")
+              .distinct().orderBy("onpromotion").collect()]
     return means.groupBy("family").pivot("onpromotion", values).agg(F.first("_avg"))
 
 
@@ -90,6 +85,19 @@ def family_promo_elasticity(sales: DataFrame) -> DataFrame:
                     .alias("r2")))
 
 
+def family_promo_share_by_month(sales: DataFrame) -> DataFrame:
+    """Per family and month, the share of fact rows and of sales on promotion; rows with an unknown count are left out."""
+    rows = distinct_rows("store_sales", sales)
+    promo, known = F.col("onpromotion") > 0, F.col("onpromotion") >= 0
+    return rows.groupBy("family", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.try_divide(F.count_if(promo), F.count_if(known)).alias("promo_row_share"),
+        F.try_divide(exact_sum(F.when(promo, F.col("sales"))), exact_sum(F.when(known, F.col("sales")))).alias("promo_sales_share"))
+
+
+def family_promo_share_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return family_promo_share_by_month(read_tables(spark, source_dir, names=("store_sales",))["store_sales"])
+
+
 def promotion_level_pivot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return promotion_level_pivot(wide_from_source(spark, source_dir))
 
@@ -137,3 +145,12 @@ f AS (SELECT *, CASE WHEN n >= 2 THEN sxy / NULLIF(sxx, 0) END AS slope FROM s)
 SELECT family, n, slope, my - slope * mx AS intercept,
        CASE WHEN slope IS NOT NULL THEN sxy * sxy / NULLIF(sxx * syy, 0) END AS r2
 FROM f"""
+
+FAMILY_PROMO_SHARE_BY_MONTH_SQL = """
+WITH s AS (SELECT DISTINCT * FROM store_sales)
+SELECT family, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+  count(*) FILTER (WHERE onpromotion > 0) / nullif(count(*) FILTER (WHERE onpromotion >= 0), 0) AS promo_row_share,
+  CAST(coalesce(sum(CAST(sales AS DECIMAL(38,6))) FILTER (WHERE onpromotion > 0), 0) AS DOUBLE)
+    / nullif(CAST(coalesce(sum(CAST(sales AS DECIMAL(38,6))) FILTER (WHERE onpromotion >= 0), 0) AS DOUBLE), 0) AS promo_sales_share
+FROM s GROUP BY ALL
+"""

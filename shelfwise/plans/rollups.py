@@ -110,11 +110,8 @@ def results_from_rollups(month: DataFrame, store_day: DataFrame, family_day: Dat
         .orderBy(F.desc_nulls_last("pct_change"), F.asc("family")))
 
     levels = month.groupBy("family", "onpromotion").agg(_mean().alias("_avg"))
-    limit = int(month.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
     values = [r[0] for r in levels.where(F.col("onpromotion").isNotNull()).select("onpromotion")
-              .distinct().orderBy("onpromotion").limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct promotion counts; raise spark.sql.pivotMaxValues")
+              .distinct().orderBy("onpromotion").collect()]
     out["promotion_level_pivot"] = levels.groupBy("family").pivot("onpromotion", values).agg(F.first("_avg"))
     promo, none = F.col("onpromotion") > 0, F.col("onpromotion") == 0
     out["promotion_uplift"] = (month.groupBy("family").agg(

@@ -153,3 +153,25 @@ def test_global_position_is_a_dense_order(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [p for p, _ in got] == list(range(1000))
     assert [k for _, k in got] == sorted(k for _, k in got)
+
+
+@pytest.mark.parametrize("partitions", [8, 37])
+def test_ranks_and_fills_keep_every_row_of_large_tables(spark, partitions):
+    from shelfwise.operators.ranking import rank_within
+    from shelfwise.operators.timeseries import fill_linear_by_position
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        n = 200_000
+        stores = spark.range(n).select("id", F.when(F.col("id") % 3 > 0, "big").otherwise(F.concat(F.lit("s"), F.col("id") % 50)).alias("state"),
+                                       (F.xxhash64("id") % 5000).alias("total"), F.sha1(F.col("id").cast("string")).alias("extra"))
+        got = rank_within(stores, "state", "total").toPandas()
+        expected = got.groupby("state")["total"].rank(method="min", ascending=False).astype(int)
+        assert len(got) == n == got["id"].nunique() and (got["rank"] == expected).all()
+        series = stores.select("id", "extra", F.when(F.col("total") % 4 == 0, F.col("total").cast("double")).alias("price"))
+        filled = fill_linear_by_position(series, "price", ["id"]).toPandas().sort_values("id")
+        plain = series.toPandas().sort_values("id")["price"].interpolate().bfill()
+        assert len(filled) == n and (abs(filled["price"].to_numpy() - plain.to_numpy()) < 1e-6).all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

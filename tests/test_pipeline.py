@@ -58,10 +58,15 @@ def test_value_that_does_not_parse_fails_the_load(spark, sf0001):
     csv_dir = write_csv(spark, sf0001, fresh_dir())
     bad = f"{csv_dir}/stores.csv"
     part = [f for f in os.listdir(bad) if f.endswith(".csv")][0]
-    with open(os.path.join(bad, part), "a", encoding="utf-8") as fh:
-        fh.write("not-a-number,Somewhere,Else,A,1\n")
-    with pytest.raises(Exception):
-        load_stage(spark, csv_dir, Layout(fresh_dir())).collect()
+    for value, fails in (("7", False), ("not-a-number", True)):
+        os.path.exists(f"{bad}/.{part}.crc") and os.remove(f"{bad}/.{part}.crc")
+        with open(os.path.join(bad, part), "a", encoding="utf-8") as fh:
+            fh.write(f"{value},Somewhere,Else,A,1\n")
+        if fails:
+            with pytest.raises(Exception, match="(?i)malformed|parse"):
+                load_stage(spark, csv_dir, Layout(fresh_dir())).collect()
+        else:
+            load_stage(spark, csv_dir, Layout(fresh_dir())).collect()
 
 
 def test_publish_without_password_fails_before_any_io(spark):
@@ -119,12 +124,22 @@ def test_wide_by_month_round_trip(spark, sf0001):
 
 def test_merge_batches_match_latest_id_per_key(spark, odd_dir, duck_odd):
     sales = spark.read.parquet(f"{odd_dir}/store_sales.parquet")
+    expected = duck_odd.execute(
+        "SELECT DISTINCT * FROM store_sales s WHERE id = (SELECT max(id) FROM store_sales t "
+        "WHERE t.date = s.date AND t.store_nbr = s.store_nbr AND t.family = s.family)").fetchall()
     for n in (1, 3):
-        got = curation.merge_sales_batches(spark, curation.id_batches(sales, n), f"{fresh_dir()}/t", fresh_dir())
-        expected = duck_odd.execute(
-            "SELECT DISTINCT * FROM store_sales s WHERE id = (SELECT max(id) FROM store_sales t "
-            "WHERE t.date = s.date AND t.store_nbr = s.store_nbr AND t.family = s.family)").fetchall()
-        assert_same_rows(spark_rows(got), expected, rel=0)
+        target, batches = f"{fresh_dir()}/t", curation.id_batches(sales, n)
+        for batch in batches:
+            curation.merge_sales_batch(spark, batch, target)
+        assert_same_rows(spark_rows(curation.current_sales(spark, target)), expected, rel=0)
+        stored = spark.read.parquet(target).count()
+        for batch in reversed(batches):  # merged before: nothing changes, on disk either
+            curation.merge_sales_batch(spark, batch, target)
+        assert spark.read.parquet(target).count() == stored
+        assert_same_rows(spark_rows(curation.current_sales(spark, target)), expected, rel=0)
+        curation.compact_sales(spark, target, f"{target}-compact")
+        assert spark.read.parquet(f"{target}-compact").count() == len(expected)
+
 
 
 def test_quarantine_lists_each_failed_check(spark, odd_dir, duck_odd):
