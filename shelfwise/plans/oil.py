@@ -16,7 +16,7 @@ from shelfwise.functions.exprs import exact_sum, pearson
 from shelfwise.operators.timeseries import lagged_pairs
 from shelfwise.plans.clean import distinct_rows, CLEAN_TABLES_SQL_CTES, oil_price_filled
 from shelfwise.plans.sqlparts import pearson_sql, sum_sql
-from shelfwise.plans.wide import over_wide, wide_from_source
+from shelfwise.plans.wide import mean_over_rows, over_wide, store_days_from_source
 from shelfwise.sources.tables import read_tables
 
 LAGS = tuple(range(7))
@@ -29,7 +29,7 @@ def monthly_sales_oil(wide: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     wide rows, which differs from averaging the oil table.
     """
     return (wide.groupBy(*by, F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(exact_sum("sales").alias("total_sales"), F.avg("dcoilwtico").alias("avg_oil_price")))
+            .agg(exact_sum("sales").alias("total_sales"), mean_over_rows(wide, "dcoilwtico").alias("avg_oil_price")))
 
 
 def oil_sales_monthly(wide: DataFrame) -> DataFrame:
@@ -117,27 +117,27 @@ def sales_with_last_oil_price(sales: DataFrame, oil: DataFrame) -> DataFrame:
 
 
 def oil_sales_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return oil_sales_monthly(wide_from_source(spark, source_dir))
+    return oil_sales_monthly(store_days_from_source(spark, source_dir))
 
 
 def oil_sales_corr_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return oil_sales_corr(wide_from_source(spark, source_dir))
+    return oil_sales_corr(store_days_from_source(spark, source_dir))
 
 
 def oil_lag_corr_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return oil_lag_corr(wide_from_source(spark, source_dir))
+    return oil_lag_corr(store_days_from_source(spark, source_dir))
 
 
 def strongest_oil_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return strongest_oil_lag(oil_lag_corr(wide_from_source(spark, source_dir)))
+    return strongest_oil_lag(oil_lag_corr(store_days_from_source(spark, source_dir)))
 
 
 def oil_corr_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return oil_corr_by_city(wide_from_source(spark, source_dir))
+    return oil_corr_by_city(store_days_from_source(spark, source_dir))
 
 
 def oil_lag_corr_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return oil_lag_corr_by_city(wide_from_source(spark, source_dir))
+    return oil_lag_corr_by_city(store_days_from_source(spark, source_dir))
 
 
 def daily_sales_with_oil_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exprs import decimal_zero, exact_mean, exact_sum, exact_total, safe_ratio, pct_change
+from shelfwise.functions.exprs import decimal_zero, exact_sum, exact_total, safe_ratio, pct_change
 from shelfwise.operators.ranking import bottom_k_listed_high_to_low, rank_within, top_k
 from shelfwise.plans.sqlparts import mean_sql, pct_sql, sum_sql, total_sql
-from shelfwise.plans.wide import over_wide, wide_from_source
+from shelfwise.plans.wide import mean_sales, over_wide, store_days_from_source, wide_from_source
 
 
 def sales_by_family(wide: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def bottom_stores(wide: DataFrame, k: int = 10) -> DataFrame:
 
 def avg_sales_by(wide: DataFrame, key: str) -> DataFrame:
     """Mean sales per wide row for each value of ``key``, highest first, nulls last."""
-    return (wide.groupBy(key).agg(exact_mean("sales").alias("avg_sales"))
+    return (wide.groupBy(key).agg(mean_sales(wide).alias("avg_sales"))
             .orderBy(F.desc_nulls_last("avg_sales"), F.asc(key)))
 
 
@@ -85,14 +85,14 @@ def store_family_totals(wide: DataFrame) -> DataFrame:
 def sales_by_store_type_cluster(wide: DataFrame) -> DataFrame:
     """Total and mean sales and distinct stores per (store type, cluster); nulls form groups."""
     return wide.groupBy("type", "cluster").agg(
-        exact_sum("sales").alias("total_sales"), exact_mean("sales").alias("avg_sales"),
+        exact_sum("sales").alias("total_sales"), mean_sales(wide).alias("avg_sales"),
         F.count_distinct("store_nbr").alias("n_stores"))
 
 
 def store_type_month_sales(wide: DataFrame) -> DataFrame:
     """Total and mean sales per (store type, year, month), to follow store formats over time."""
     return (wide.groupBy("type", F.year("date").alias("year"), F.month("date").alias("month"))
-            .agg(exact_sum("sales").alias("total_sales"), exact_mean("sales").alias("avg_sales")))
+            .agg(exact_sum("sales").alias("total_sales"), mean_sales(wide).alias("avg_sales")))
 
 
 def store_rank_within_state(wide: DataFrame) -> DataFrame:
@@ -158,31 +158,31 @@ def sales_by_family_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_stores(wide_from_source(spark, source_dir))
+    return top_stores(store_days_from_source(spark, source_dir))
 
 
 def bottom_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bottom_stores(wide_from_source(spark, source_dir))
+    return bottom_stores(store_days_from_source(spark, source_dir))
 
 
 def avg_sales_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_sales_by_city(wide_from_source(spark, source_dir))
+    return avg_sales_by_city(store_days_from_source(spark, source_dir))
 
 
 def avg_sales_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return avg_sales_by_state(wide_from_source(spark, source_dir))
+    return avg_sales_by_state(store_days_from_source(spark, source_dir))
 
 
 def sales_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_year(wide_from_source(spark, source_dir))
+    return sales_by_year(store_days_from_source(spark, source_dir))
 
 
 def sales_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_month(wide_from_source(spark, source_dir))
+    return sales_by_month(store_days_from_source(spark, source_dir))
 
 
 def sales_by_month_of_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_month_of_year(wide_from_source(spark, source_dir))
+    return sales_by_month_of_year(store_days_from_source(spark, source_dir))
 
 
 def family_month_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,15 +194,15 @@ def store_family_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_store_type_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_store_type_cluster(wide_from_source(spark, source_dir))
+    return sales_by_store_type_cluster(store_days_from_source(spark, source_dir))
 
 
 def store_type_month_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_type_month_sales(wide_from_source(spark, source_dir))
+    return store_type_month_sales(store_days_from_source(spark, source_dir))
 
 
 def store_rank_within_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_rank_within_state(wide_from_source(spark, source_dir))
+    return store_rank_within_state(store_days_from_source(spark, source_dir))
 
 
 def family_share_of_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,11 +214,11 @@ def yoy_growth_by_family_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_rollup_state_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_rollup_state_city(wide_from_source(spark, source_dir))
+    return sales_rollup_state_city(store_days_from_source(spark, source_dir))
 
 
 def approx_store_count_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_store_count_by_city(wide_from_source(spark, source_dir))
+    return approx_store_count_by_city(store_days_from_source(spark, source_dir))
 
 
 # DuckDB statements of the same results.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.exprs import decimal_zero, exact_total, pearson, safe_ratio
 from shelfwise.operators.ranking import top_k
 from shelfwise.plans.sqlparts import pearson_sql, sum_sql
-from shelfwise.plans.wide import over_wide, wide_from_source
+from shelfwise.plans.wide import over_wide, store_days_from_source
 from shelfwise.plans.clean import distinct_rows
 from shelfwise.sources.tables import read_tables
 
@@ -62,19 +62,19 @@ def store_ticket_monthly(sales: DataFrame, transactions: DataFrame) -> DataFrame
 
 
 def store_ticket_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store_ticket(wide_from_source(spark, source_dir))
+    return store_ticket(store_days_from_source(spark, source_dir))
 
 
 def top_ticket_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_ticket_stores(store_ticket(wide_from_source(spark, source_dir)))
+    return top_ticket_stores(store_ticket(store_days_from_source(spark, source_dir)))
 
 
 def bottom_ticket_stores_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bottom_ticket_stores(store_ticket(wide_from_source(spark, source_dir)))
+    return bottom_ticket_stores(store_ticket(store_days_from_source(spark, source_dir)))
 
 
 def transactions_sales_corr_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transactions_sales_corr(store_ticket(wide_from_source(spark, source_dir)))
+    return transactions_sales_corr(store_ticket(store_days_from_source(spark, source_dir)))
 
 
 def store_ticket_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,22 +14,52 @@ holiday join comes last so earlier joins see the fewest rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.functions.exprs import exact_total
 from shelfwise.plans.clean import CLEAN_TABLES_SQL_CTES, clean_tables, read_clean_tables
 from shelfwise.sources.schemas import WIDE_COLUMNS
 from shelfwise.sources.tables import read_tables
 
 
-def consolidate(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """The wide table, with the holiday ``type`` renamed ``type_right``."""
+def _joined(facts: DataFrame, cleaned: dict[str, DataFrame]) -> DataFrame:
     holidays = cleaned["holiday_events"].withColumnRenamed("type", "type_right")
-    wide = (cleaned["store_sales"]
+    return (facts
             .join(cleaned["stores"], "store_nbr", "left")
             .join(cleaned["store_transactions"], ["store_nbr", "date"], "left")
             .join(cleaned["oil_prices"], "date", "left")
             .join(holidays, "date", "left"))
-    return wide.select(*WIDE_COLUMNS)
+
+
+def consolidate(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The wide table, with the holiday ``type`` renamed ``type_right``."""
+    return _joined(cleaned["store_sales"], cleaned).select(*WIDE_COLUMNS)
+
+
+def consolidate_store_days(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The wide table summed per store and day before the joins.
+
+    Every join is on store and date, so all fact rows of a store-day match the same rows. Summing
+    them first moves one row per store-day through the joins instead of one per product family.
+    ``sales`` is their exact total, ``n_sales`` the number of known sales in it and ``n_rows`` the
+    number of fact rows. Analyses that need no id, family or promotion give the same results on it.
+    """
+    facts = cleaned["store_sales"].groupBy("store_nbr", "date").agg(
+        exact_total("sales").alias("sales"), F.count("sales").alias("n_sales"), F.count(F.lit(1)).alias("n_rows"))
+    return _joined(facts, cleaned)
+
+
+def mean_sales(wide: DataFrame) -> Column:
+    """Mean of the known sales of a group, over fact rows or store-days."""
+    known = F.sum("n_sales") if "n_sales" in wide.columns else F.count("sales")
+    return F.try_divide(exact_total("sales").cast("double"), known)
+
+
+def mean_over_rows(wide: DataFrame, value: str) -> Column:
+    """Mean of ``value`` in which each fact row weighs the same, over fact rows or store-days."""
+    rows = F.col("n_rows") if "n_rows" in wide.columns else F.lit(1)
+    return F.try_divide(F.sum(F.col(value) * rows), F.sum(F.when(F.col(value).isNotNull(), rows)))
 
 
 def wide_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,6 +67,11 @@ def wide_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return consolidate(clean_tables(read_tables(spark, source_dir)))
 
 
+def store_days_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the raw tables, clean them and consolidate them per store and day, lazily."""
+    return consolidate_store_days(clean_tables(read_tables(spark, source_dir)))
+
+
 def wide_from_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
     """Consolidate cleaned tables saved by the cleaning stage."""
     return consolidate(read_clean_tables(spark, clean_dir))

@@ -7,11 +7,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans import clean, holidays, oil, promotions, sales, tickets
-from shelfwise.plans.checks import duplicate_row_counts
-from shelfwise.plans.wide import consolidate
+from shelfwise.plans.checks import duplicate_row_counts, null_counts_by_column, profile_raw_tables, sales_ewma_by_store
+from shelfwise.plans.wide import consolidate, consolidate_store_days
 from shelfwise.sources import schemas
+from tests.helpers import assert_same_rows, spark_rows
 
 D = dt.date
 
@@ -58,6 +60,60 @@ def test_oil_interpolates_by_position_then_fills_edges(raw):
     assert [r.dcoilwtico for r in filled] == [30.0, 30.0, 35.0, 40.0, 40.0]
 
 
+def test_profile_and_null_counts(raw):
+    got = {r.table_name: r for r in profile_raw_tables(raw).collect()}
+    sold, prices = got["store_sales"], got["oil_prices"]
+    assert (sold.row_count, sold.column_count, sold.duplicates) == (8, 6, 2)
+    assert (sold.date_min, sold.date_max, prices.date_min) == ("2015-12-24", "2015-12-28", None)
+    assert (sold.types["date"], sold.types["sales"], sold.types["family"]) == ("date", "double", "string")
+    assert set(sold.nulls.values()) == {0} and prices.nulls == {"date": 0, "dcoilwtico": 3}
+    counts = {(r.table_name, r.column_name): (r.null_count, r.row_count) for r in null_counts_by_column(raw).collect()}
+    assert len(counts) == 22
+    assert {k: v for k, v in counts.items() if v[0]} == {("oil_prices", "dcoilwtico"): (3, 5)}
+
+
+def test_cleaning_report_and_null_audit(spark, raw, tmp_path):
+    # One store loses its city, which cleaning leaves as it is.
+    given = raw | {"stores": raw["stores"].withColumn("city", F.when(F.col("store_nbr") == 1, F.col("city")))}
+    report = {r[0]: tuple(r)[1:] for r in clean.run_clean(spark, given, str(tmp_path)).select(
+        "table_name", "rows_before", "rows_after", "rows_removed", "nulls_imputed").collect()}
+    assert report == {"store_sales": (8, 7, 1, 0), "stores": (2, 2, 0, 0), "store_transactions": (3, 3, 0, 0),
+                      "oil_prices": (5, 5, 0, 3), "holiday_events": (4, 4, 0, 0)}
+    audit = {(r.table_name, r.column_name): r.null_count for r in spark.read.json(f"{tmp_path}/_null_audit").collect()}
+    assert len(audit) == 22 and {k: n for k, n in audit.items() if n} == {("stores", "city"): 1}
+
+
+def test_smoothed_sales_follow_the_recurrence(raw):
+    got = {(r.store_nbr, r.date.day): r.smoothed for r in sales_ewma_by_store(raw["store_sales"], alpha=0.5).collect()}
+    assert got == pytest.approx({(1, 24): 10.0, (1, 25): 15.0, (1, 26): 22.5, (1, 28): 31.25, (2, 25): 6.0, (2, 26): 3.0, (2, 28): 3.5})
+
+
+def test_local_holiday_counts_only_with_a_known_transfer(spark, raw):
+    local = [(D(2015, 12, 25), "Holiday", "Local", "Northtown", "Town day", False),
+             (D(2015, 12, 26), "Holiday", "Local", "Northtown", "Perhaps moved", None)]
+    calendar = spark.createDataFrame(local, schemas.RAW_SCHEMAS["holiday_events"])
+    got = as_dict(holidays.local_holiday_effect(raw["store_sales"], raw["stores"], calendar), "city", "holiday_avg", "other_avg")
+    assert got["Northtown"] == pytest.approx((20.0, 80 / 3))
+
+
+def test_calendar_gives_the_anchors_of_the_wide_table(raw, wide):
+    from_calendar = holidays.calendar_anchors(raw["store_sales"], raw["holiday_events"]).collect()
+    assert from_calendar == holidays.holiday_anchors(wide).collect() == [(D(2015, 12, 25),)]
+
+
+def test_store_days_give_the_results_of_fact_rows(spark, raw):
+    # A second family on a holiday, and one whose sales are not known.
+    more = [(8, D(2015, 12, 25), 1, "B", 7.5, 0), (9, D(2015, 12, 25), 1, "C", None, 0)]
+    cleaned = clean.clean_tables(raw | {"store_sales": raw["store_sales"].unionByName(
+        spark.createDataFrame(more, schemas.RAW_SCHEMAS["store_sales"]))})
+    wide, days = consolidate(cleaned).cache(), consolidate_store_days(cleaned).cache()
+    assert (wide.count(), days.count()) == (13, 9)
+    for analysis in (sales.store_totals, sales.avg_sales_by_city, sales.sales_by_month, sales.sales_by_store_type_cluster,
+                     sales.store_type_month_sales, holidays.holiday_vs_normal, holidays.holiday_window_by_store_type,
+                     oil.oil_sales_monthly, tickets.store_ticket):
+        assert_same_rows(spark_rows(analysis(days)), spark_rows(analysis(wide)), rel=1e-12)
+
+
 def test_wide_table_keeps_fanout_and_null_oil(wide):
     assert wide.count() == 9
     assert wide.where("dcoilwtico IS NULL").count() == 2

@@ -10,10 +10,12 @@ import pytest
 
 from shelfwise.plans import curation
 from shelfwise.plans.bundle import BUNDLE_RESULTS, DIRECT_RESULTS, read_bundle, write_analysis_bundle
+from shelfwise.plans.clean import clean_tables
 from shelfwise.plans.pipeline import Layout, load_stage, publish_stage, run_stages
-from shelfwise.plans.wide import wide_from_source
+from shelfwise.plans.wide import consolidate, wide_from_source, write_wide
 from shelfwise.sources.database import DatabaseTarget
 from shelfwise.sources.schemas import TABLE_NAMES
+from shelfwise.sources.tables import read_tables
 from tests.helpers import assert_same_rows, spark_rows
 
 PASSWORD_ENV = "SHELFWISE_TEST_DB_PASSWORD"
@@ -78,6 +80,25 @@ def test_publish_without_password_fails_before_any_io(spark):
     assert not os.path.exists(layout.root)
 
 
+def test_published_tables_read_back_as_saved(spark, sf0001):
+    """Every table arrives whole; a single value and an empty result are skipped."""
+    layout, target = Layout(fresh_dir()), derby_target()
+    raw = read_tables(spark, sf0001)
+    raw["holiday_events"] = raw["holiday_events"].limit(0)  # no holidays, so no days around them
+    write_wide(consolidate(clean_tables(raw)), layout.wide)
+    write_analysis_bundle(spark, spark.read.parquet(layout.wide), layout.results).collect()
+    fates = {r.table_name: (r.rows, r.status) for r in publish_stage(spark, layout, target).collect()}
+    saved = read_bundle(spark, layout.results) | {"wide": spark.read.parquet(layout.wide)}
+    assert set(fates) == set(saved)
+    assert {n for n, (_, status) in fates.items() if status == "skipped"} == {"holiday_window_by_family", "oil_sales_corr"}
+    for name, df in saved.items():
+        assert fates[name][0] == df.count()
+        if fates[name][1] == "published":
+            back = spark.read.jdbc(target.url, name, properties=target.properties())
+            assert back.columns == df.columns
+            assert_same_rows(spark_rows(back), spark_rows(df), rel=0)
+
+
 def test_restart_gives_the_outputs_of_an_uninterrupted_run(spark, sf0001):
     csv_dir = write_csv(spark, sf0001, fresh_dir())
     whole, parts = Layout(fresh_dir()), Layout(fresh_dir())
