@@ -20,7 +20,7 @@ from shelfwise.llm.columns import add_columns
 #: Longer words are merged with a heap, as scanning all their ranks again and again grows with the square.
 SHORT = 100
 #: Encoded words a task keeps for later texts.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 _NONE = 1 << 40
 
 

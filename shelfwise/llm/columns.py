@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+#: Rows whose intermediate values a task holds at a time; Spark's own batches have ten thousand.
+SLICE_ROWS = 1_000
+
 
 def add_columns(df: DataFrame, source: str, fields: Sequence[T.StructField],
                 compute: Callable[[pa.Array], Sequence[pa.Array]], keep: Sequence[str] | None = None) -> DataFrame:
@@ -20,9 +23,11 @@ def add_columns(df: DataFrame, source: str, fields: Sequence[T.StructField],
     kept = [c for c in (df.columns if keep is None else keep) if c not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = compute(batch.column(batch.num_columns - 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], [*kept, *names])
+        for whole in batches:
+            for at in range(0, whole.num_rows, SLICE_ROWS):
+                batch = whole.slice(at, SLICE_ROWS)
+                made = compute(batch.column(batch.num_columns - 1))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], [*kept, *names])
 
     schema = T.StructType([*(df.schema[c] for c in kept), *fields])
     return df.select(*kept, df[source].alias("_source")).mapInArrow(run, schema)
