@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
@@ -19,9 +20,11 @@ from shelfwise.llm.columns import add_columns
 
 #: Longer words are merged with a heap, as scanning all their ranks again and again grows with the square.
 SHORT = 100
-#: Encoded words a task keeps for later texts.
+#: Encoded words in each of the two generations that a task keeps for later texts.
 KEPT_WORDS = 100_000
 _NONE = 1 << 40
+#: Stands for the end of a text among ids.
+_END = -1
 
 
 def _byte_characters() -> list[str]:
@@ -31,6 +34,24 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+class _KnownWords(dict[str, bytes]):
+    """Ids of the words met lately. When they are many, those not met since the last time go."""
+
+    def __init__(self, encode: Callable[[str], list[int]], fixed: dict[str, bytes]) -> None:
+        super().__init__(fixed)
+        self.encode, self.fixed, self.older = encode, fixed, {}
+
+    def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is None:
+            ids = np.array(self.encode(word), np.int32).tobytes()
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+            self.update(self.fixed)
+        self[word] = ids
+        return ids
+
+
 class Vocabulary:
     """A word-level byte-pair vocabulary from a ``tokenizers`` JSON file with an end-of-word suffix.
 
@@ -42,38 +63,44 @@ class Vocabulary:
 
     def __init__(self, spec: dict[str, Any]) -> None:
         model = spec["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.suffix: str = model["end_of_word_suffix"] or ""
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {tuple(m): rank for rank, m in enumerate(merges)}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.tokens = [""] * (max([*self.ids.values(), *self.special.values()]) + 1)
-        for token, at in (self.ids | self.special).items():
+        ids: dict[str, int] = model["vocab"]
+        suffix: str = model["end_of_word_suffix"] or ""
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.tokens = [""] * (max([*ids.values(), *special.values()]) + 1)
+        for token, at in (ids | special).items():
             self.tokens[at] = token
-        self._known: dict[str, bytes] = {}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
+        # Bytes without a token of their own get an id past the last one, which no pair has.
+        self.inner = [ids.get(c, len(self.tokens)) for c in _byte_characters()]
+        self.final = [ids.get(c + suffix, len(self.tokens)) for c in _byte_characters()]
+        # Half of a surrogate pair is in no valid text, so it can mark a special token.
+        self.marks = {token: chr(0xD800 + k) for k, token in enumerate(special)}
+        self.fixed = {"\n": _END} | {self.marks[token]: at for token, at in special.items()}
+        self.pattern = "[\n\ud800-\udfff]|" + spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._prepare()
 
     def _prepare(self) -> None:
         self._cut = regex.compile(self.pattern).findall
-        self._apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
-        self._characters = _byte_characters()
+        self._known = _KnownWords(self.merge, {mark: np.int32(at).tobytes() for mark, at in self.fixed.items()})
 
     def __getstate__(self) -> dict[str, Any]:
-        return {k: v for k, v in vars(self).items() if k not in ("_cut", "_apart", "_characters", "_known")}
+        return {k: v for k, v in vars(self).items() if k not in ("_cut", "_known")}
 
     def __setstate__(self, state: dict[str, Any]) -> None:
         vars(self).update(state)
-        self._known = {}
         self._prepare()
 
-    def merge(self, word: str) -> list[str]:
-        """The tokens of one word: the pair of parts with the lowest rank joins first, the leftmost of equals."""
-        text = [self._characters[b] for b in word.encode()]
-        text[-1] += self.suffix
-        return self._merge_long(text) if len(text) > SHORT else self._merge_short(text)
+    def merge(self, word: str) -> list[int]:
+        """The ids of one word: the pair of parts with the lowest rank joins first, the leftmost of equals."""
+        data = word.encode()
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.final[data[-1]]
+        parts = self._merge_long(parts) if len(parts) > SHORT else self._merge_short(parts)
+        return [p for p in parts if p < len(self.tokens)]
 
-    def _merge_short(self, parts: list[str]) -> list[str]:
+    def _merge_short(self, parts: list[int]) -> list[int]:
         rank = self.ranks.get
         ranks = [rank(pair, _NONE) for pair in zip(parts, parts[1:])]
         while ranks:
@@ -81,50 +108,42 @@ class Vocabulary:
             if low == _NONE:
                 break
             i = ranks.index(low)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
+            parts[i] = self.merged[low]
+            del parts[i + 1], ranks[i]
             if i:
                 ranks[i - 1] = rank((parts[i - 1], parts[i]), _NONE)
             if i < len(ranks):
                 ranks[i] = rank((parts[i], parts[i + 1]), _NONE)
         return parts
 
-    def _merge_long(self, parts: list[str]) -> list[str]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         n = len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(r, i, i + 1) for i in range(n - 1) if (r := self.ranks.get((parts[i], parts[i + 1]))) is not None]
         heapq.heapify(heap)
         while heap:
             r, i, j = heapq.heappop(heap)
-            if after[i] != j or not parts[i] or self.ranks.get((parts[i], parts[j])) != r:
+            if after[i] != j or parts[i] < 0 or self.ranks.get((parts[i], parts[j])) != r:
                 continue
-            parts[i], parts[j] = parts[i] + parts[j], ""
+            parts[i], parts[j] = self.merged[r], -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n and (x := self.ranks.get((parts[a], parts[b]))) is not None:
                     heapq.heappush(heap, (x, a, b))
-        return [p for p in parts if p]
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a stretch of text without special tokens."""
-        low = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-        tokens = [t for word in self._cut(low.lower()) for t in self.merge(word)]
-        if len(self._known) >= KEPT_WORDS:
-            self._known.clear()
-        found = self._known[chunk] = np.array([self.ids[t] for t in tokens if t in self.ids], np.int32).tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as 32-bit integers. Words never cross white space, so what lies between is coded once."""
-        out, known = [], self._known.get
-        for part in self._apart(text) if self._apart and "<" in text else [text]:
-            if part in self.special:
-                out.append(np.int32(self.special[part]).tobytes())
-            else:
-                out += [self._encode_chunk(c) if (ids := known(c)) is None else ids for c in part.replace("\n", " ").split(" ")]
-        return b"".join(out)
+        return [p for p in parts if p >= 0]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order, and where each text's ids begin and end. Null counts as empty."""
+        joined = "".join([(t or "").replace("\n", " ") + "\n" for t in texts])
+        for token, mark in self.marks.items():
+            joined = joined.replace(token, mark)
+        if not joined.isascii():
+            joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
+        ids = np.frombuffer(b"".join(map(self._known.__getitem__, self._cut(joined.lower()))), np.int32)
+        ends = np.flatnonzero(ids == _END)
+        return ids[ids != _END], np.concatenate(([0], ends - np.arange(len(ends))))
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -138,9 +157,8 @@ def encode(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, text_co
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        coded = [shared.value.encode(t) if t else b"" for t in texts.to_pylist()]
-        offsets = np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded]))).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))]
+        ids, bounds = shared.value.encode(texts.to_pylist())
+        return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
 
     return add_columns(docs, text_col, [T.StructField(out, T.ArrayType(T.IntegerType()))], run, keep)
 
