@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 1_000
 LONGEST_GRAM = 5
 KEPT_WORDS = 400_000
+#: Parts in which the labelled rows of one language are ranked first.
+SALTS = 64
 
 _letters = regex.compile(r"\p{L}+").findall
 
@@ -33,13 +35,15 @@ def _grams(word: str, n: int) -> list[str]:
 def labelled_sample(docs: DataFrame, usable: Column, key_col: str, lang_col: str, rows: int) -> DataFrame:
     """Up to ``rows`` of the ``usable`` labelled rows of each language (more only on equal keys), by smallest key hash.
 
-    Only keys and labels are ranked, and at most ``rows`` per language leave a task; texts are
-    read once the hash bound of each language is known.
+    Only keys and labels are ranked, in ``SALTS`` parts per language and then the first ``rows`` of
+    each part together, so a language with most of the rows does not fill one task. Texts are read
+    once the hash bound of each language is known.
     """
     order = F.xxhash64(F.col(key_col).cast("string"))
     known = docs.where(usable & F.col(lang_col).isNotNull())
-    ranked = known.select(F.col(lang_col).alias("lang"), order.alias("order")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("rank") <= rows)
+    ranked = known.select(F.col(lang_col).alias("lang"), order.alias("order"), F.pmod(order, F.lit(SALTS)).alias("salt"))
+    for part in (["lang", "salt"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*part).orderBy("order"))).where(F.col("rank") <= rows)
     bounds = ranked.groupBy("lang").agg(F.max("order")).collect()
     chosen = [(F.col(lang_col) == lang) & (order <= bound) for lang, bound in bounds]
     return known.where(reduce(or_, chosen, F.lit(False)))
