@@ -137,8 +137,9 @@ class Vocabulary:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and where each text's ids begin and end. Null counts as empty."""
         joined = "".join([(t or "").replace("\n", " ") + "\n" for t in texts])
+        # The blanks keep a mark apart from punctuation, which the pattern would take together with it.
         for token, mark in self.marks.items():
-            joined = joined.replace(token, mark)
+            joined = joined.replace(token, f" {mark} ")
         if not joined.isascii():
             joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
         ids = np.frombuffer(b"".join(map(self._known.__getitem__, self._cut(joined.lower()))), np.int32)

@@ -98,7 +98,9 @@ def test_encoding_matches_the_tokenizers_library(spark, sf0001):
     theirs.no_truncation()
     theirs.no_padding()
     rng = random.Random(2)
-    texts = [None, "", " \n", "Hello<|endoftext|> WORLD<|startoftext|>", "<|x|> don't WE'LL 'S", "ΟΔΟΣ Σ ǅ İstanbul ﬁ é Ⅷ²",
+    texts = [None, "", " \n", "Hello<|endoftext|> WORLD<|startoftext|>", "The end.<|endoftext|>",
+             "!!<|startoftext|>?", "(<|endoftext|><|endoftext|>)", "+<|endoftext|>\u0301'<|startoftext|>s",
+             "<|x|> don't WE'LL 'S", "ΟΔΟΣ Σ ǅ İstanbul ﬁ é Ⅷ²",
              "a" * 5000, "".join(rng.choices("abcdefgh", k=3000)), "\x1c\x85᠎​　 tab\x0bx", "漢字 かな 😀👍🏽 Привет",
              "word " * 20000]
     texts += ["".join("a" + chr(c) for c in range(k, k + 997) if unicodedata.category(chr(c)) not in ("Cs", "Cn")) for k in range(0, 0x30000, 997)]
