@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.given_names import GIVEN_NAMES
 from shelfwise.session import saved
 
-#: Common given names by gender and script; a surrogate comes from the same list.
-GIVEN_NAMES = {
-    "female latin": ["Maria", "Anna", "Elizabeth", "Jennifer", "Patricia", "Linda", "Barbara", "Susan", "Laura", "Julia",
-                     "Sophie", "Camille", "Ursula", "Katharina", "Carmen", "Lucia"],
-    "male latin": ["James", "Robert", "Michael", "William", "David", "Richard", "Thomas", "Daniel", "Peter", "Hans",
-                   "Pierre", "Jacques", "Carlos", "Javier", "Klaus", "Stefan"],
-    "female cyrillic": ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"],
-    "male cyrillic": ["Иван", "Сергей", "Дмитрий", "Александр", "Андрей", "Алексей", "Михаил", "Николай"],
-}
 TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Señor", "Señora"]
 #: Mail domains shared by many people say nothing about one; others are replaced.
 SHARED_DOMAINS = "example|gmail|googlemail|yahoo|hotmail|outlook|icloud|gmx|web|proton"
 
-_given = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-_titles = "|".join(TITLES)
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of ``words``, by first letter, so that most places need few comparisons."""
+    rests: dict[str, list[str]] = {}
+    for word in words:
+        rests.setdefault(word[0], []).append(word[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items()) + ")"
+
+
+_title = rf"(?:{'|'.join(TITLES)})\.?"
+_given = _any_of([n for names in GIVEN_NAMES.values() for n in names]) + r"(?:-\p{Lu}\p{Ll}+)?"
+#: What may follow the first given name: others, initials and patronymics.
+_middle = rf"(?:(?:{_given}|\p{{Lu}}\.?|\p{{Lu}}\p{{Ll}}+(?:вич|вна|ична)) )*"
+_surname = (r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|du|la|le|ter|ten|al|el|bin) ){0,3}"
+            r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*(?!\p{L})")
 #: What is found, most specific first. Each pattern fails within a few characters at most places, and none looks back.
 PATTERNS = {
     "email": r"[\w.+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
@@ -34,7 +40,7 @@ PATTERNS = {
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?:\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)",
-    "person": rf"(?=\p{{Lu}})(?:{_given}|(?:{_titles})\.?) \p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
+    "person": rf"(?=\p{{Lu}})(?:(?:{_title} )+|{_given} ){_middle}{_surname}",
 }
 ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -55,7 +61,7 @@ def _kind(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(whole(r"AKIA[0-9A-Z]{16}"), "cloud_key").when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"), "ip")
             .when(whole(r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"), "card").when(whole(r"\d{3}-\d{2}-\d{4}"), "social")
             .when(whole(r"[+(\d][\d() .-]+"), "phone").when(whole(r"[A-Z]{2}\d{2}[A-Z0-9 ]+"), "iban")
-            .when(whole(r"\p{Lu}\p{Ll}+\.? \p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"), "person").otherwise("secret"))
+            .when(entity.rlike("[=:]"), "secret").otherwise("person"))
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
@@ -93,6 +99,18 @@ def _scrambled(entity: Column, kind: Column, digest: Column, head: Column, tail:
         F.array_join(F.transform(places, lambda i: one(i, CLASSES)), ""))
 
 
+def _first_name(word: Column, scrambled: Column, key: str) -> Column:
+    """Another given name for ``word`` from its list. Titles and words like 'von' stay; initials and unlisted names are scrambled."""
+    pairs = []
+    for group in GIVEN_NAMES.values():
+        step = int(hashlib.sha256(f"{key}|{group[0]}".encode()).hexdigest(), 16) % (len(group) - 1) + 1
+        pairs += [f"{name}:{group[(k + step) % len(group)]}" for k, name in enumerate(group)]
+    # One string for the planner, which folds it into a map; a literal for each name would slow it down.
+    others = F.str_to_map(F.lit(",".join(pairs)), F.lit(","), F.lit(":"))
+    return F.when(word.rlike(rf"^(?:{_title}|\p{{Ll}}*)$"), word).otherwise(
+        F.array_join(F.zip_with(F.split(word, "-"), F.split(scrambled, "-"), lambda name, other: F.coalesce(F.try_element_at(others, name), other)), "-"))
+
+
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The replacement of one entity, fixed by ``key``, its canonical spelling and the number of the attempt.
 
@@ -103,15 +121,9 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
     def by_kind(kind: Column) -> Column:
         def with_digest(digest: Column) -> Column:
-            names = F.substring_index(entity, " ", 1)
-            for group in GIVEN_NAMES.values():
-                listed = F.array(*map(F.lit, group))
-                step = F.pmod(F.xxhash64(F.lit(key), F.lit(group[0])), F.lit(len(group) - 1)) + 1
-                place = F.array_position(listed, F.substring_index(entity, " ", 1))
-                names = F.when(place > 0, F.get(listed, ((place - 1 + step) % len(group)).cast("int"))).otherwise(names)
             head = (F.when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)))
                     .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
-                    .when(kind == "person", F.instr(entity, " ")).when(kind == "secret", F.length(F.regexp_replace(entity, r"[\w+/-]+$", "")))
+                    .when(kind == "secret", F.length(F.regexp_replace(entity, r"[\w+/-]+$", "")))
                     .otherwise(0))
             tail = F.when(kind == "email", F.length(F.regexp_extract(
                 entity, rf"(?i)@(?:[\w-]+\.)*(?:{SHARED_DOMAINS})\.[a-z.]+$|\.[\w-]+$", 0))).otherwise(0)
@@ -122,7 +134,10 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
                 F.regexp_replace(F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), d), r"\D", "")))
             card = F.when(F.call_function("luhn_check", F.regexp_replace(entity, r"\D", "")),
                           F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), F.get(last_digit, F.lit(0)))).otherwise(plain)
-            person = F.concat(names, F.lit(" "), F.substring_index(plain, " ", -1), longer)
+            before = F.length(entity) - F.length(F.substring_index(entity, " ", -1))
+            words = [F.split(F.substring(name, F.lit(1), before), " ") for name in (entity, plain)]
+            person = F.concat(F.array_join(F.zip_with(*words, lambda word, other: _first_name(word, other, key)), " "),
+                              F.substring_index(plain, " ", -1), longer)
             return (F.when(kind == "person", person).when(kind == "ip", octets).when(kind == "card", card)
                     .when(kind == "email", F.concat(longer, plain)).otherwise(plain))
 
@@ -153,8 +168,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     """``docs`` with the personal data in ``text_col`` replaced; all other columns and texts stay as they are.
 
     Found are mail and network addresses, phone, card, account and social security numbers, access
-    keys and secrets, and names of persons (a known given name before a surname, or a title before
-    one). An entity gets the same surrogate everywhere, however it is spelled, and two entities get
+    keys and secrets, and names of persons: a surname after a title or a known given name, with all
+    titles, given names and initials before it. An entity gets the same surrogate everywhere, however it is spelled, and two entities get
     different ones: surrogates that meet, or that are themselves entities of the corpus, are drawn
     again with the next attempt. (A format with fewer values than the corpus has entities keeps
     the collisions left after ``ROUNDS`` draws.) Null texts stay null. Without ``key`` surrogates can't
