@@ -24,6 +24,8 @@ def _any_of(words: list[str]) -> str:
     return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items()) + ")"
 
 
+#: Country codes have one, two or three digits by their first ones.
+_country = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _title = rf"(?:{'|'.join(TITLES)})\.?"
 _given = _any_of([n for names in GIVEN_NAMES.values() for n in names]) + r"(?:-\p{Lu}\p{Ll}+)?"
 #: What may follow the first given name: others, initials and patronymics.
@@ -48,7 +50,8 @@ ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
            "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "àáâäèéêëìíîïòóôöùúûü", "01", "23456789"]
 DIGITS_OR_HEX = ["abcdef", "ABCDEF", "0123456789"]
-ROUNDS = 12
+#: Surrogates drawn at once for an entity at most. When all of them are taken, its format counts as full.
+MOST_DRAWS = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,8 +68,8 @@ def _kind(entity: Column) -> Column:
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
-    """One spelling for all ways to write an entity: the last ten digits of a phone number, a surname alone."""
-    return (F.when(kind == "phone", F.regexp_extract(F.regexp_replace(entity, r"\D", ""), r"(\d{1,10})$", 1))
+    """One spelling for all ways to write an entity: a phone number with its country code (1 if it has none), a surname alone."""
+    return (F.when(kind == "phone", F.concat(F.when(entity.startswith("+"), "+").otherwise("+1"), F.regexp_replace(entity, r"\D", "")))
             .when(kind.isin("card", "social"), F.regexp_replace(entity, r"\D", "")).when(kind == "iban", F.regexp_replace(entity, " ", ""))
             .when(kind == "email", F.lower(entity)).when(kind == "person", F.concat(F.lit("Dr "), F.substring_index(entity, " ", -1)))
             .when(kind == "secret", F.concat(F.lit("key="), F.regexp_extract(entity, r"[\w+/-]+$", 0))).otherwise(entity))
@@ -111,8 +114,8 @@ def _first_name(word: Column, scrambled: Column, key: str) -> Column:
         F.array_join(F.zip_with(F.split(word, "-"), F.split(scrambled, "-"), lambda name, other: F.coalesce(F.try_element_at(others, name), other)), "-"))
 
 
-def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """The replacement of one entity, fixed by ``key``, its canonical spelling and the number of the attempt.
+def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
+    """The replacement of one entity of a known kind, fixed by ``key``, its canonical spelling and the number of the attempt.
 
     Given names move round their list by a secret step; no two meet. A card number that passed its
     checksum passes it again. An address or surname grows by a letter with every third attempt,
@@ -121,7 +124,7 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
     def by_kind(kind: Column) -> Column:
         def with_digest(digest: Column) -> Column:
-            head = (F.when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)))
+            head = (F.when(kind == "phone", F.length(F.regexp_extract(entity, f"^{_country}", 0)))
                     .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
                     .when(kind == "secret", F.length(F.regexp_replace(entity, r"[\w+/-]+$", "")))
                     .otherwise(0))
@@ -144,24 +147,31 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
         secret = F.concat_ws("|", F.lit(key), kind, _canonical(entity, kind), attempt.cast("string"))
         return _let(F.sha2(secret, 512), with_digest)
 
-    return _let(_kind(entity), by_kind)
+    return _let(kind, by_kind)
 
 
 def _collisions(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
-    """(kind, canonical, attempt) of entities whose first surrogate was taken, by another or as a real entity."""
-    state = saved(spark, entities.select("kind", "canonical", F.lit(0).alias("attempt")), "entities")
-    for _ in range(ROUNDS):
-        made = state.withColumn("made", surrogate(F.col("canonical"), F.col("attempt"), key))
-        made = saved(spark, made.withColumn("made", _canonical(F.col("made"), F.col("kind"))), "surrogates")
-        owner = made.groupBy("kind", "made").agg(F.min(F.struct("attempt", "canonical")).alias("owner"), F.count(F.lit(1)).alias("n"))
-        shared = made.join(owner.where("n > 1"), ["kind", "made"]).where(F.struct("attempt", "canonical") != F.col("owner"))
-        real = made.join(state.select("kind", F.col("canonical").alias("made")), ["kind", "made"], "left_semi")
-        again = saved(spark, shared.select("kind", "canonical").unionByName(real.select("kind", "canonical")).distinct(), "taken")
-        if again.isEmpty():
-            break
-        state = saved(spark, state.join(again.withColumn("more", F.lit(1)), ["kind", "canonical"], "left").select(
-            "kind", "canonical", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")), "entities")
-    return state.where("attempt > 0")
+    """(kind, canonical, attempt) of entities whose first surrogate was taken, by another or as a real entity.
+
+    Each round places the entities that drew a free surrogate, and the others draw four times as many
+    in the next one. Entities of a full format are left out.
+    """
+    real = entities.select("kind", F.col("canonical").alias("made"))
+    taken, later = real, None
+    waiting, first, draws = entities.select("kind", "canonical"), 0, 1
+    while True:
+        drawn = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + draws - 1))))
+        made = _canonical(surrogate(F.col("canonical"), F.col("kind"), F.col("attempt"), key), F.col("kind"))
+        free = drawn.withColumn("made", made).join(taken, ["kind", "made"], "left_anti")
+        owned = free.groupBy("kind", "made").agg(F.min(F.struct("attempt", "canonical")).alias("owner"))
+        placed = saved(spark, owned.groupBy("kind", F.col("owner.canonical").alias("canonical")).agg(
+            F.min(F.struct("owner.attempt", "made")).alias("own")).select("kind", "canonical", "own.*"), "surrogates")
+        later = placed if later is None else later.unionByName(placed)
+        waiting = saved(spark, waiting.join(placed, ["kind", "canonical"], "left_anti"), "waiting")
+        if waiting.isEmpty() or draws == MOST_DRAWS and placed.isEmpty():
+            return later.where("attempt > 0").select("kind", "canonical", "attempt")
+        taken = taken.unionByName(placed.select("kind", "made"))
+        first, draws = first + draws, min(4 * draws, MOST_DRAWS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -171,8 +181,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     keys and secrets, and names of persons: a surname after a title or a known given name, with all
     titles, given names and initials before it. An entity gets the same surrogate everywhere, however it is spelled, and two entities get
     different ones: surrogates that meet, or that are themselves entities of the corpus, are drawn
-    again with the next attempt. (A format with fewer values than the corpus has entities keeps
-    the collisions left after ``ROUNDS`` draws.) Null texts stay null. Without ``key`` surrogates can't
+    again with the next attempt. (Only where no value of a format is free do they stay.) Null texts stay null. Without ``key`` surrogates can't
     be told or traced back.
     """
     digest = F.xxhash64(text_col)
@@ -187,7 +196,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_c
     plain = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), digest.alias("text_key"))
     joined = plain.join(tries, "text_key", "left")
     found = F.regexp_extract_all("text", F.lit(ANY), 0)
-    made = F.transform(found, lambda e: surrogate(e, F.coalesce(F.try_element_at("tries", e), F.lit(0)), key))
+    made = F.transform(found, lambda e: surrogate(e, _kind(e), F.coalesce(F.try_element_at("tries", e), F.lit(0)), key))
     between = F.split("text", ANY, -1)
     text = F.when(F.size(found) == 0, F.col("text")).otherwise(F.array_join(F.flatten(F.zip_with(between, made, lambda b, m: F.array(b, F.coalesce(m, F.lit(""))))), ""))
     return joined.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
