@@ -26,6 +26,10 @@ def _any_of(words: list[str]) -> str:
 
 #: Country codes have one, two or three digits by their first ones.
 _country = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_digit = r"(?:[ .-]?\(?\d\)?)"
+#: Where a country's numbers have one length, what follows them is no part of them.
+_long_distance = (rf"\+(?:1[ .-]?\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}|(?:7|44|91){_digit}{{10}}|(?:3[134]|4[18]|61|351){_digit}{{9}}"
+                  rf"|4[57]{_digit}{{8}}|86{_digit}{{11}})(?!\d)")
 _title = rf"(?:{'|'.join(TITLES)})\.?"
 _given = _any_of([n for names in GIVEN_NAMES.values() for n in names]) + r"(?:-\p{Lu}\p{Ll}+)?"
 #: What may follow the first given name: others, initials and patronymics.
@@ -41,7 +45,7 @@ PATTERNS = {
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?:\+\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w)",
+    "phone": rf"(?:{_long_distance}|{_country}{_digit}{{6,11}}(?!\w)|\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\w))",
     "person": rf"(?=\p{{Lu}})(?:(?:{_title} )+|{_given} ){_middle}{_surname}",
 }
 ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
