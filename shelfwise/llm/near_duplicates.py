@@ -144,8 +144,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str =
 
     Rows that share an id but not their text are told apart by text. Rows without an id stay.
     """
-    groups = saved(spark, near_duplicate_groups(spark, docs, id_col, text_col, **options).select(
-        F.col(id_col).alias("id"), "component_id"), "near-duplicates")
-    left = docs.join(groups.where(F.col("id") != F.col("component_id")), docs[id_col] == F.col("id"), "left_anti")
-    repeated = groups.where("id is not null").groupBy("id").count().where("count > 1")
+    # Rows without an id come last, so that they are no group's smallest one.
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    keyed = docs.select(key.alias("row_key"), F.col(text_col).alias("text"))
+    groups = saved(spark, near_duplicate_groups(spark, keyed, "row_key", "text", **options).select(
+        "row_key.id", "row_key.text_key", (F.col("row_key") != F.col("component_id")).alias("copied")), "near-duplicates")
+    copies = groups.where("copied").select("id", "text_key")
+    left = docs.join(copies, (docs[id_col] == copies["id"]) & (F.xxhash64(docs[text_col]) == copies["text_key"]), "left_anti")
+    repeated = groups.where("id is not null").groupBy("id", "text_key").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates([id_col, text_col])

@@ -53,6 +53,12 @@ def test_groups_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in left.where("doc_id is not null").collect()) == sorted({g for g in lowest.values() if g})
 
 
+def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
+    rows = [(2, "one text that was there before"), (5, "something else altogether"), (5, "one text that was there before"), (None, "without an id")]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string")
+    assert sorted(map(tuple, without_near_duplicates(spark, docs).collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
+
+
 @pytest.mark.parametrize("paired", [1, 8, 10_000])
 def test_links_join_exactly_the_close_fingerprints(spark, paired):
     rng = random.Random(5)
