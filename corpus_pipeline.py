@@ -17,9 +17,12 @@ from shelfwise.llm.queries import surrogate_key
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told. Those without a single letter go."""
+    """Documents whose language can be told. Those without a single letter go, and no others, also if no document has a label."""
     sample = language.labelled_sample(docs, F.lit(True), "doc_id", "lang", language.SAMPLE_ROWS)
-    found = language.identify_languages(spark, docs, language.fit_language_model(sample))
+    model = language.fit_language_model(sample)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(spark, docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 
