@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (bpe, contamination, language, licenses, near_duplicates, pseudonyms, repeated_passages, search, sharding,
-                           web_archive)
+                           url_reputation, web_archive)
 from shelfwise.session import scratch_dir
 
 #: Environment variable with the key of the surrogates. Without it every run draws a key of its own.
 SURROGATE_KEY = "SHELFWISE_SURROGATE_KEY"
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
+#: Hosts and paths with a fixed verdict, whatever the reputation.
+URL_RULES = [url_reputation.Rule("net", "/", "block"), url_reputation.Rule("example.net", "/en/", "allow"),
+             url_reputation.Rule("example.com", "/de/", "block"), url_reputation.Rule("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -103,3 +106,10 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best matches among all documents for every fiftieth one, taken as a query."""
     docs = _table(spark, source_dir, "documents")
     return search.search(spark, docs, docs.where(F.col("doc_id") % 50 == 0), k=10)
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page with a verdict on its URL, by rules first and then by what labelled documents tell of its host."""
+    pages = _table(spark, source_dir, "pages")
+    outcomes = url_reputation.outcomes_from_texts(pages, _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return url_reputation.judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
