@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import holidays, oil, promotions, sales, tickets
-from shelfwise.plans.rollups import results_from_rollups, saved_rollups
+from shelfwise.plans.rollups import all_rollups, results_from_rollups, saved_rollups
 from shelfwise.plans.wide import wide_from_source, write_wide
 from shelfwise.session import run_together, source_output_dir
 from shelfwise.sources.results import (RESULT_SCHEMAS, read_json_result, read_schema_registry,
@@ -59,7 +59,12 @@ def write_analysis_bundle(spark: SparkSession, wide: DataFrame, folder: str) ->
     The wide table is reduced to three saved roll-ups first; every result is
     then a small job over them, and the nineteen writes run concurrently.
     """
-    results = results_from_rollups(*saved_rollups(wide))
+    return write_results(spark, all_rollups(wide), folder)
+
+
+def write_results(spark: SparkSession, rollups: DataFrame, folder: str) -> DataFrame:
+    """Save the nineteen results of the wide table whose roll-ups are given; return (result_name, row_count)."""
+    results = results_from_rollups(*saved_rollups(rollups))
     schemas = {n: results[n].schema for n in BUNDLE_RESULTS}
     run_together([lambda n=n: write_json_result(results[n], folder, n) for n in BUNDLE_RESULTS]
                  + [lambda: write_schema_registry(spark, folder, schemas)], max_workers=20)

@@ -100,9 +100,14 @@ def write_clean_tables(cleaned: dict[str, DataFrame], out_dir: str) -> dict[str,
     return paths
 
 
+def read_clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One of the cleaned tables saved by :func:`write_clean_tables`."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+
+
 def read_clean_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The cleaned tables saved by :func:`write_clean_tables`."""
-    return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in TABLE_NAMES}
+    return {name: read_clean_table(spark, out_dir, name) for name in TABLE_NAMES}
 
 
 def run_clean(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -143,11 +143,18 @@ def results_from_rollups(month: DataFrame, store_day: DataFrame, family_day: Dat
     return out
 
 
-def saved_rollups(wide: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The month, store-day and family-day roll-ups, computed in one pass over the wide table
-    and saved as Parquet (one folder per grouping set) in a fresh scratch folder."""
-    spark = wide.sparkSession
+def merged_rollups(parts: DataFrame) -> DataFrame:
+    """Roll-ups of several parts of the wide table as one, in the form of :func:`all_rollups`."""
+    return parts.groupBy(*_KEYS, "_set").agg(
+        F.sum("_total").cast(parts.schema["_total"].dataType).alias("_total"), F.sum("_n").alias("_n"),
+        F.sum("_oil_sum").alias("_oil_sum"), F.sum("_oil_n").alias("_oil_n"), F.max("_flagged").alias("_flagged"))
+
+
+def saved_rollups(rollups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The month, store-day and family-day roll-ups, computed in one pass and saved as Parquet
+    (one folder per grouping set) in a fresh scratch folder."""
+    spark = rollups.sparkSession
     folder = scratch_dir(spark, "rollups")
-    all_rollups(wide).write.partitionBy("_set").parquet(folder)
+    rollups.write.partitionBy("_set").parquet(folder)
     parts = split_rollups(spark.read.parquet(folder))
     return parts["month"], parts["store_day"], parts["family_day"]
