@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.given_names import GIVEN_NAMES
+from shelfwise.llm.skew import join_spread
 from shelfwise.session import saved
 
 TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Señor", "Señora"]
+#: Capitalised words after a given name that make it part of a place or a term, as in 'Victoria Station'.
+NO_SURNAMES = ["Act", "Airport", "Avenue", "Award", "Bay", "Beach", "Bridge", "Church", "City", "College", "County", "Cross", "Day", "Falls",
+               "Garden", "Gardens", "Hall", "Hill", "Hills", "Hospital", "Hotel", "House", "Island", "Islands", "Lake", "Museum", "Park", "Period",
+               "Prize", "River", "Road", "School", "Square", "Station", "Street", "Theatre", "Tower", "University", "Week"]
 #: Mail domains shared by many people say nothing about one; others are replaced.
 SHARED_DOMAINS = "example|gmail|googlemail|yahoo|hotmail|outlook|icloud|gmx|web|proton"
 
@@ -32,13 +38,16 @@ _long_distance = (rf"\+(?:1[ .-]?\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}|(?:7|44
                   rf"|4[57]{_digit}{{8}}|86{_digit}{{11}})(?!\d)")
 _title = rf"(?:{'|'.join(TITLES)})\.?"
 _given = _any_of([n for names in GIVEN_NAMES.values() for n in names]) + r"(?:-\p{Lu}\p{Ll}+)?"
-#: What may follow the first given name: others, initials and patronymics.
-_middle = rf"(?:(?:{_given}|\p{{Lu}}\.?|\p{{Lu}}\p{{Ll}}+(?:вич|вна|ична)) )*"
-_surname = (r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|du|la|le|ter|ten|al|el|bin) ){0,3}"
-            r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+)*(?!\p{L})")
-#: What is found, most specific first. Each pattern fails within a few characters at most places, and none looks back.
+_surname = (rf"(?!(?:{'|'.join(NO_SURNAMES + TITLES)})(?!\p{{L}}))"
+            r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|du|la|le|ter|ten|al|el|bin) ){0,3}"
+            r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?(?:-\p{Lu}\p{Ll}+){0,3}(?!\p{L})")
+#: What may follow the first given name: others, initials, patronymics, and one unknown name before the surname.
+_middle = (rf"(?:(?:{_given}|\p{{Lu}}\.?|\p{{Lu}}\p{{Ll}}+(?:вич|вна|ична|vich|vna)) ){{0,5}}"
+           rf"(?:\p{{Lu}}\p{{Ll}}+ (?={_surname}))?")
+#: What is found, most specific first. Each pattern fails within a few characters at most places, none looks back, and
+#: repeated groups are bounded or give nothing back, as each repetition would take a part of the thread's stack.
 PATTERNS = {
-    "email": r"[\w.+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"[\w.+-]{1,64}+@[\w-]+(?:\.[\w-]+)++",
     "cloud_key": r"AKIA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?=[TtSsPpAa])(?i:token|secret|password|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{16,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
@@ -46,7 +55,7 @@ PATTERNS = {
     "card": r"[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": rf"(?:{_long_distance}|{_country}{_digit}{{6,11}}(?!\w)|\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\w))",
-    "person": rf"(?=\p{{Lu}})(?:(?:{_title} )+|{_given} ){_middle}{_surname}",
+    "person": rf"(?=\p{{Lu}})(?:(?:{_title} ){{1,4}}|{_given} ){_middle}{_surname}",
 }
 ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -54,15 +63,11 @@ ANY = r"(?<![\p{L}\p{N}_.+-])(?:" + "|".join(PATTERNS.values()) + ")"
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
            "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "àáâäèéêëìíîïòóôöùúûü", "01", "23456789"]
 DIGITS_OR_HEX = ["abcdef", "ABCDEF", "0123456789"]
+ALPHABETS = [string.ascii_uppercase, "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"]
 #: Surrogates drawn at once for an entity at most. When all of them are taken, its format counts as full.
 MOST_DRAWS = 256
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` over ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _kind(entity: Column) -> Column:
     whole = lambda p: entity.rlike(f"^(?:{p})$")
     return (F.when(entity.contains("@"), "email").when(whole(r"AKIA[0-9A-Z]{16}"), "cloud_key").when(whole(r"(?:\d{1,3}\.){3}\d{1,3}"), "ip")
@@ -71,136 +76,140 @@ def _kind(entity: Column) -> Column:
             .when(entity.rlike("[=:]"), "secret").otherwise("person"))
 
 
-def _canonical(entity: Column, kind: Column) -> Column:
-    """One spelling for all ways to write an entity: a phone number with its country code (1 if it has none), a surname alone."""
-    return (F.when(kind == "phone", F.concat(F.when(entity.startswith("+"), "+").otherwise("+1"), F.regexp_replace(entity, r"\D", "")))
-            .when(kind.isin("card", "social"), F.regexp_replace(entity, r"\D", "")).when(kind == "iban", F.regexp_replace(entity, " ", ""))
-            .when(kind == "email", F.lower(entity)).when(kind == "person", F.concat(F.lit("Dr "), F.substring_index(entity, " ", -1)))
-            .when(kind == "secret", F.concat(F.lit("key="), F.regexp_extract(entity, r"[\w+/-]+$", 0))).otherwise(entity))
+def _canonical(part: Column, kind: Column) -> Column:
+    """One spelling for all ways to write a part of an entity: a phone number with its country code (1 if it has none), a secret alone."""
+    return (F.when(kind == "phone", F.concat(F.when(part.startswith("+"), "+").otherwise("+1"), F.regexp_replace(part, r"\D", "")))
+            .when(kind.isin("card", "social"), F.regexp_replace(part, r"\D", "")).when(kind == "iban", F.regexp_replace(part, " ", ""))
+            .when(kind == "email", F.lower(part)).when(kind == "secret", F.regexp_extract(part, r"[\w+/-]+$", 0)).otherwise(part))
+
+
+def _keyed_cycle(members: list[str] | str, key: str) -> dict[str, str]:
+    """Each member with the one after it in an order that only ``key`` tells. No two have the same successor."""
+    order = sorted(members, key=lambda m: hashlib.sha256(f"{key}|{m}".encode()).digest())
+    return dict(zip(order, order[1:] + order[:1]))
 
 
-def _replaced(char: Column, number: Column, classes: list[str]) -> Column:
-    out = F.when(F.lit(False), char)
-    for members in classes:
-        at = F.lit(members)
-        out = out.when(F.instr(at, char) > 0, F.substring(at, number % len(members) + 1, F.lit(1)))
-    return out.otherwise(char)
+def _lookup(pairs: dict[str, str]) -> Column:
+    """A constant map, given as one string: a literal for each entry would slow the planner down."""
+    return F.str_to_map(F.lit(",".join(f"{k}:{v}" for k, v in pairs.items())), F.lit(","), F.lit(":"))
+
+
+def _known_name(word: Column, key: str) -> Column:
+    """The replacement of a word that is no surname: titles and words like 'von' stay, given names and initials move on in their lists; else null."""
+    names, initials = ({k: v for group in groups for k, v in _keyed_cycle(group, key).items()} for groups in (GIVEN_NAMES.values(), ALPHABETS))
+    given = F.transform(F.split(word, "-"), lambda name: F.try_element_at(_lookup(names), name))
+    initial = F.translate(word, "".join(initials), "".join(initials.values()))
+    return (F.when(word.rlike(rf"^(?:{_title}|\p{{Ll}}*)$"), word).when(word.rlike(rf"^[{''.join(ALPHABETS)}]\.?$"), initial)
+            .when(~F.exists(given, lambda name: name.isNull()), F.array_join(given, "-")))
 
 
 def _number(digest: Column, at: Column) -> Column:
     return F.conv(F.substring(digest, (at % 62) * 2 + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def _scrambled(entity: Column, kind: Column, digest: Column, head: Column, tail: Column) -> Column:
-    """Every letter and digit but ``head`` and ``tail`` characters replaced; places count from the end, so that
-    a number written with or without a prefix, blanks or dashes gets the same digits."""
+def _with_draws(parts: DataFrame, key: str) -> DataFrame:
+    """``parts`` (kind, canonical, attempt) with a surrogate ``made`` in canonical spelling, fixed by these three and ``key``.
 
-    def one(i: Column, classes: list[str]) -> Column:
-        char = F.substring(entity, i, F.lit(1))
-        rest = F.length(F.regexp_replace(F.substring(entity, i + 1, F.length(entity)), r"[^\p{L}\p{N}]", ""))
-        return F.when((i <= head) | (i > F.length(entity) - tail), char).otherwise(_replaced(char, _number(digest, rest), classes))
+    Letters and digits are replaced but for a prefix or ending that says nothing about a person. A card
+    number that passed its checksum passes it again. An address or name grows by a letter with every
+    third attempt, as short ones have few others of their length.
+    """
+    kind, real, made, digest = F.col("kind"), F.col("canonical"), F.col("_plain"), F.col("_digest")
+    head = (F.when(kind == "phone", F.length(F.regexp_extract(real, f"^{_country}", 0)))
+            .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1).otherwise(0))
+    tail = F.when(kind == "email", F.length(F.regexp_extract(real, rf"@(?:[\w-]+\.)*+(?<=[@.](?:{SHARED_DOMAINS})\.)[a-z]+$|\.[\w-]+$", 0))).otherwise(0)
+    hexadecimal = (kind == "card") | ((kind == "secret") & real.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"))
+    classes = [_lookup({char: members for members in group for char in members}) for group in (DIGITS_OR_HEX, CLASSES)]
+
+    def one(char: Column, at: Column) -> Column:
+        members = F.try_element_at(F.col("_classes"), char)
+        other = F.substring(members, _number(digest, at) % F.length(members) + 1, F.lit(1))
+        return F.when((at < F.col("_head")) | (at >= F.length(real) - F.col("_tail")), char).otherwise(F.coalesce(other, char))
+
+    drawn = parts.withColumns({"_digest": F.sha2(F.concat_ws("|", F.lit(key), kind, real, F.col("attempt").cast("string")), 512), "_head": head,
+                               "_tail": tail, "_classes": F.when(hexadecimal, classes[0]).otherwise(classes[1])})
+    drawn = drawn.withColumn("_plain", F.array_join(F.transform(F.split(real, ""), one), ""))
+    longer = F.translate(F.substring(digest, F.lit(1), (F.col("attempt") / 3).cast("int")), "0123456789", "ghklmnprst")
+    octets = F.array_join(F.transform(F.split(real, r"\."), lambda o, i: (_number(digest, i) % 254 + 1).cast("string")), ".")
+    stem = F.substring(made, F.lit(1), F.length(made) - 1)
+    checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(stem, d.cast("string"))), lambda c: F.call_function("luhn_check", c))
+    return drawn.withColumn("made", F.when(kind == "ip", octets).when((kind == "card") & F.call_function("luhn_check", real), checked[0])
+                            .when(kind == "email", F.concat(longer, made)).when(kind == "person", F.concat(made, longer)).otherwise(made)
+                            ).drop("_digest", "_head", "_tail", "_classes", "_plain")
+
+
+def _surrogates(spark: SparkSession, parts: DataFrame, key: str) -> DataFrame:
+    """(kind, canonical, made) with a surrogate for each of ``parts`` that neither another has nor is itself real.
+
+    Each round places the parts that drew a free surrogate, and the others draw four times as many
+    in the next one. Parts of a full format keep their first.
+    """
+    names = spark.createDataFrame([("person", n) for group in GIVEN_NAMES.values() for n in group], "kind string, made string")
+    taken, found = parts.select("kind", F.col("canonical").alias("made")).unionByName(names), []
+    waiting, first, draws = parts, 0, 1
+    while True:
+        drawn = _with_draws(waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + draws - 1)))), key)
+        owned = drawn.join(taken, ["kind", "made"], "left_anti").groupBy("kind", "made").agg(F.min(F.struct("attempt", "canonical")).alias("owner"))
+        found.append(saved(spark, owned.groupBy("kind", F.col("owner.canonical").alias("canonical")).agg(
+            F.min(F.struct("owner.attempt", "made"))["made"].alias("made")), "surrogates"))
+        waiting = saved(spark, waiting.join(found[-1], ["kind", "canonical"], "left_anti"), "waiting")
+        if waiting.isEmpty() or draws == MOST_DRAWS and found[-1].isEmpty():
+            full = _with_draws(waiting.withColumn("attempt", F.lit(0)), key).drop("attempt")
+            return reduce(DataFrame.unionByName, found, full)
+        taken = taken.unionByName(found[-1].select("kind", "made"))
+        first, draws = first + draws, min(4 * draws, MOST_DRAWS)
 
-    places = F.sequence(F.lit(1), F.length(entity))
-    hexadecimal = (kind == "card") | ((kind == "secret") & entity.rlike("[=: \"'](?:[0-9a-f]+|[0-9A-F]+)$"))
-    return F.when(hexadecimal, F.array_join(F.transform(places, lambda i: one(i, DIGITS_OR_HEX)), "")).otherwise(
-        F.array_join(F.transform(places, lambda i: one(i, CLASSES)), ""))
 
+def _spelled(entity: Column, kind: Column, made: Column) -> Column:
+    """A surrogate in the format of ``entity``: digits from the last one on, with its blanks, brackets and capitals."""
 
-def _first_name(word: Column, scrambled: Column, key: str) -> Column:
-    """Another given name for ``word`` from its list. Titles and words like 'von' stay; initials and unlisted names are scrambled."""
-    pairs = []
-    for group in GIVEN_NAMES.values():
-        step = int(hashlib.sha256(f"{key}|{group[0]}".encode()).hexdigest(), 16) % (len(group) - 1) + 1
-        pairs += [f"{name}:{group[(k + step) % len(group)]}" for k, name in enumerate(group)]
-    # One string for the planner, which folds it into a map; a literal for each name would slow it down.
-    others = F.str_to_map(F.lit(",".join(pairs)), F.lit(","), F.lit(":"))
-    return F.when(word.rlike(rf"^(?:{_title}|\p{{Ll}}*)$"), word).otherwise(
-        F.array_join(F.zip_with(F.split(word, "-"), F.split(scrambled, "-"), lambda name, other: F.coalesce(F.try_element_at(others, name), other)), "-"))
+    def digit(char: Column, at: Column) -> Column:
+        later = F.length(F.regexp_replace(F.substring(entity, at + 2, F.length(entity)), r"[^\p{L}\p{N}]", ""))
+        return F.when(char.rlike(r"[\p{L}\p{N}]"), F.substring(made, F.length(made) - later, F.lit(1))).otherwise(char)
 
+    def letter(char: Column, at: Column) -> Column:
+        before = F.length(made) - F.length(entity)
+        return F.when(at < before, char).when(F.substring(entity, at - before + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(char)).otherwise(char)
 
-def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The replacement of one entity of a known kind, fixed by ``key``, its canonical spelling and the number of the attempt.
+    return (F.when(kind.isin("phone", "card", "social", "iban"), F.array_join(F.transform(F.split(entity, ""), digit), ""))
+            .when(kind == "email", F.array_join(F.transform(F.split(made, ""), letter), ""))
+            .when(kind == "secret", F.concat(F.regexp_replace(entity, r"[\w+/-]+$", ""), made)).otherwise(made))
 
-    Given names move round their list by a secret step; no two meet. A card number that passed its
-    checksum passes it again. An address or surname grows by a letter with every third attempt,
-    as short ones have few others of their length.
-    """
 
-    def by_kind(kind: Column) -> Column:
-        def with_digest(digest: Column) -> Column:
-            head = (F.when(kind == "phone", F.length(F.regexp_extract(entity, f"^{_country}", 0)))
-                    .when(kind == "cloud_key", 4).when(kind == "iban", 2).when(kind == "card", 1)
-                    .when(kind == "secret", F.length(F.regexp_replace(entity, r"[\w+/-]+$", "")))
-                    .otherwise(0))
-            tail = F.when(kind == "email", F.length(F.regexp_extract(
-                entity, rf"(?i)@(?:[\w-]+\.)*(?:{SHARED_DOMAINS})\.[a-z.]+$|\.[\w-]+$", 0))).otherwise(0)
-            plain = _scrambled(entity, kind, digest, head, tail)
-            longer = F.translate(F.substring(digest, F.lit(1), (attempt / 3).cast("int")), "0123456789", "ghklmnprst")
-            octets = F.array_join(F.transform(F.split(entity, r"\."), lambda o, i: (_number(digest, i) % 254 + 1).cast("string")), ".")
-            last_digit = F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: F.call_function("luhn_check", 
-                F.regexp_replace(F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), d), r"\D", "")))
-            card = F.when(F.call_function("luhn_check", F.regexp_replace(entity, r"\D", "")),
-                          F.concat(F.substring(plain, F.lit(1), F.length(plain) - 1), F.get(last_digit, F.lit(0)))).otherwise(plain)
-            before = F.length(entity) - F.length(F.substring_index(entity, " ", -1))
-            words = [F.split(F.substring(name, F.lit(1), before), " ") for name in (entity, plain)]
-            person = F.concat(F.array_join(F.zip_with(*words, lambda word, other: _first_name(word, other, key)), " "),
-                              F.substring_index(plain, " ", -1), longer)
-            return (F.when(kind == "person", person).when(kind == "ip", octets).when(kind == "card", card)
-                    .when(kind == "email", F.concat(longer, plain)).otherwise(plain))
-
-        secret = F.concat_ws("|", F.lit(key), kind, _canonical(entity, kind), attempt.cast("string"))
-        return _let(F.sha2(secret, 512), with_digest)
-
-    return _let(kind, by_kind)
-
-
-def _collisions(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
-    """(kind, canonical, attempt) of entities whose first surrogate was taken, by another or as a real entity.
-
-    Each round places the entities that drew a free surrogate, and the others draw four times as many
-    in the next one. Entities of a full format are left out.
-    """
-    real = entities.select("kind", F.col("canonical").alias("made"))
-    taken, later = real, None
-    waiting, first, draws = entities.select("kind", "canonical"), 0, 1
-    while True:
-        drawn = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + draws - 1))))
-        made = _canonical(surrogate(F.col("canonical"), F.col("kind"), F.col("attempt"), key), F.col("kind"))
-        free = drawn.withColumn("made", made).join(taken, ["kind", "made"], "left_anti")
-        owned = free.groupBy("kind", "made").agg(F.min(F.struct("attempt", "canonical")).alias("owner"))
-        placed = saved(spark, owned.groupBy("kind", F.col("owner.canonical").alias("canonical")).agg(
-            F.min(F.struct("owner.attempt", "made")).alias("own")).select("kind", "canonical", "own.*"), "surrogates")
-        later = placed if later is None else later.unionByName(placed)
-        waiting = saved(spark, waiting.join(placed, ["kind", "canonical"], "left_anti"), "waiting")
-        if waiting.isEmpty() or draws == MOST_DRAWS and placed.isEmpty():
-            return later.where("attempt > 0").select("kind", "canonical", "attempt")
-        taken = taken.unionByName(placed.select("kind", "made"))
-        first, draws = first + draws, min(4 * draws, MOST_DRAWS)
+def _replacements(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
+    """(entity, other) for distinct ``entities``. Names are replaced word by word, so a family keeps one surname, and two persons never share a name."""
+    kind = F.col("kind")
+    words = F.when(kind == "person", F.split("entity", " ")).otherwise(F.array("entity"))
+    parts = (entities.withColumn("kind", _kind(F.col("entity"))).select("entity", "kind", F.posexplode(words).alias("at", "part"))
+             .withColumn("known", F.when(kind == "person", _known_name(F.col("part"), key))).withColumn("canonical", _canonical(F.col("part"), kind)))
+    parts = saved(spark, parts, "personal-data")
+    made = _surrogates(spark, parts.where("known is null").select("kind", "canonical").distinct(), key)
+    joined = join_spread(parts, made, ["kind", "canonical"], ["entity"])
+    other = F.coalesce("known", _spelled(F.col("part"), kind, F.col("made")))
+    whole = F.array_sort(F.collect_list(F.struct("at", other.alias("other"))))
+    return joined.groupBy("entity").agg(F.array_join(F.transform(whole, lambda w: w["other"]), " ").alias("other"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; all other columns and texts stay as they are.
 
     Found are mail and network addresses, phone, card, account and social security numbers, access
-    keys and secrets, and names of persons: a surname after a title or a known given name, with all
-    titles, given names and initials before it. An entity gets the same surrogate everywhere, however it is spelled, and two entities get
-    different ones: surrogates that meet, or that are themselves entities of the corpus, are drawn
-    again with the next attempt. (Only where no value of a format is free do they stay.) Null texts stay null. Without ``key`` surrogates can't
-    be told or traced back.
+    keys and secrets, and names of persons in Latin and Cyrillic script: a surname after a title or a known
+    given name, with all titles, given names and initials before it. An entity gets the same surrogate
+    everywhere, however it is spelled, and two entities get different ones: surrogates that meet, or that
+    are themselves entities of the corpus, are drawn again. (Only where no value of a format is free do they
+    stay.) Null texts stay null. Without ``key`` surrogates can't be told or traced back.
     """
-    digest = F.xxhash64(text_col)
-    texts = docs.select(digest.alias("text_key"), F.regexp_extract_all(text_col, F.lit(ANY), 0).alias("found")).where(F.size("found") > 0)
-    listed = texts.select("text_key", F.explode(F.array_distinct("found")).alias("entity")).withColumn("kind", _kind(F.col("entity")))
-    listed = saved(spark, listed.withColumn("canonical", _canonical(F.col("entity"), F.col("kind"))).distinct(), "personal-data")
-    again = saved(spark, _collisions(spark, listed.select("kind", "canonical").distinct(), key), "later-attempts")
-    tries = saved(spark, listed.join(again, ["kind", "canonical"]).groupBy("text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("tries")), "attempts-by-text")
-
-    # Few texts hold an entity with a later attempt: their list is mostly small enough for the planner to broadcast.
-    plain = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), digest.alias("text_key"))
-    joined = plain.join(tries, "text_key", "left")
-    found = F.regexp_extract_all("text", F.lit(ANY), 0)
-    made = F.transform(found, lambda e: surrogate(e, _kind(e), F.coalesce(F.try_element_at("tries", e), F.lit(0)), key))
-    between = F.split("text", ANY, -1)
-    text = F.when(F.size(found) == 0, F.col("text")).otherwise(F.array_join(F.flatten(F.zip_with(between, made, lambda b, m: F.array(b, F.coalesce(m, F.lit(""))))), ""))
-    return joined.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
+    rows = saved(spark, docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"),
+                                    F.regexp_extract_all(text_col, F.lit(ANY), 0).alias("found")), "texts")
+    mentions = rows.select("row", F.explode(F.array_distinct("found")).alias("entity"))
+    others = saved(spark, _replacements(spark, mentions.select("entity").distinct(), key), "replacements")
+    by_row = join_spread(mentions, others, ["entity"], ["row"]).groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "other"))).alias("others"))
+
+    hit = F.coalesce(F.size("found"), F.lit(0)) > 0
+    made = F.transform("found", lambda e: F.element_at("others", e))
+    pieces = F.zip_with(F.split("text", ANY, -1), made, lambda between, other: F.concat(between, F.coalesce(other, F.lit(""))))
+    changed = rows.where(hit).join(by_row, "row").select("doc", F.array_join(pieces, "").alias("text"))
+    done = rows.where(~hit).select("doc", "text").unionByName(changed)
+    return done.select(*(F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
