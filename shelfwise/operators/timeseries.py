@@ -164,3 +164,38 @@ def ewma_by_group(df: DataFrame, group: str, order_col: str, value: str, alpha:
         return pdf
 
     return df.groupBy(group).applyInPandas(smooth, schema)
+
+
+def fill_linear_by_key(df: DataFrame, value: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """:func:`fill_linear_by_position` for many series at once: each distinct ``keys`` is one, filled from its own rows only.
+
+    Rows are range-partitioned over all series together, so thousands of short series share a task and a
+    long one spans many. Of each range only its first and its last series reach beyond it; what these
+    know is passed on in one row per range. Null keys form a series of their own.
+    """
+    pid, local, pos = "_fill_pid", "_fill_local", "_fill_pos"
+    ordered = _ranged(df, [*keys, *order_by], pid, local)
+    counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
+    placed = (ordered.join(F.broadcast(counts.select(pid, _range_offsets(counts, pid, "_n").alias("_offset"))), pid)
+              .withColumn(pos, F.col("_offset") + F.col(local)).drop("_offset"))
+    series, known = F.struct(*keys), _known(F.col(pos), F.col(value))
+
+    parts = placed.groupBy(pid, *keys).agg(F.min(pos).alias("_at"), F.min(known).alias("first"), F.max(known).alias("last"))
+    part = F.struct(series.alias("series"), "first", "last")
+    edges = saved(df.sparkSession, parts.groupBy(pid).agg(F.min_by(part, "_at").alias("head"), F.max_by(part, "_at").alias("tail")), "range-edges")
+    here, other = edges.alias("here"), edges.select(F.col(pid).alias("_other"), F.col("head").alias("_head"), F.col("tail").alias("_tail"))
+    before = (F.col("_other") < F.col(pid)) & F.col("_tail.series").eqNullSafe(F.col("head.series"))
+    after = (F.col("_other") > F.col(pid)) & F.col("_head.series").eqNullSafe(F.col("tail.series"))
+    carried = here.join(F.broadcast(other), before | after, "left").groupBy(pid).agg(
+        F.first("head.series").alias("_head"), F.first("tail.series").alias("_tail"),
+        F.max(F.when(before, F.col("_tail.last"))).alias("_before"), F.min(F.when(after, F.col("_head.first"))).alias("_after"))
+
+    rows = placed.join(F.broadcast(carried), pid)  # one row per range, like the edges
+    ahead = Window.partitionBy(pid, *keys).orderBy(local).rowsBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy(pid, *keys).orderBy(F.desc(local)).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({
+        "_prev": F.coalesce(F.last(known, ignorenulls=True).over(ahead), F.when(series.eqNullSafe(F.col("_head")), F.col("_before"))),
+        "_next": F.coalesce(F.last(known, ignorenulls=True).over(behind), F.when(series.eqNullSafe(F.col("_tail")), F.col("_after")))})
+    step = (F.col(pos) - F.col("_prev.p")) / (F.col("_next.p") - F.col("_prev.p"))
+    between = F.col("_prev.v") + (F.col("_next.v") - F.col("_prev.v")) * step
+    return rows.withColumn(value, F.coalesce(F.col(value), between, "_prev.v", "_next.v")).select(*df.columns)

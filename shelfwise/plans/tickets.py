@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import decimal_zero, exact_total, pearson, safe_ratio
 from shelfwise.operators.ranking import top_k
+from shelfwise.operators.timeseries import fill_linear_by_key
 from shelfwise.plans.sqlparts import pearson_sql, sum_sql
 from shelfwise.plans.wide import over_wide, store_days_from_source
 from shelfwise.plans.clean import distinct_rows
@@ -61,6 +62,19 @@ def store_ticket_monthly(sales: DataFrame, transactions: DataFrame) -> DataFrame
     return monthly.withColumn("avg_ticket", safe_ratio("total_sales", "total_transactions"))
 
 
+def store_transactions_filled(sales: DataFrame, transactions: DataFrame) -> DataFrame:
+    """A ticket count for every store and day on which it has rows in either table, with ``is_filled`` where it was missing.
+
+    A missing count lies on the line between the store's nearest known ones, by the number of its days between
+    them; before the first and after the last it is theirs. Stores without any count keep nulls.
+    """
+    known = transactions.distinct().groupBy("store_nbr", "date").agg(F.sum("transactions").cast("double").alias("known"))
+    days = (known.withColumn("transactions", F.col("known"))
+            .join(sales.select("store_nbr", "date").distinct(), ["store_nbr", "date"], "full"))
+    filled = fill_linear_by_key(days, "transactions", ["store_nbr"], ["date"])
+    return filled.select("store_nbr", "date", "transactions", (F.col("known").isNull() & F.col("transactions").isNotNull()).alias("is_filled"))
+
+
 def store_ticket_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_ticket(store_days_from_source(spark, source_dir))
 
@@ -114,3 +128,29 @@ monthly AS (
   FROM daily d LEFT JOIN tickets t ON d.store_nbr = t.store_nbr AND d.date = t.date
   GROUP BY 1, 2, 3)
 SELECT *, total_sales / NULLIF(CAST(total_transactions AS DOUBLE), 0) AS avg_ticket FROM monthly"""
+
+
+def store_transactions_filled_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir, names=("store_sales", "store_transactions"))
+    return store_transactions_filled(t["store_sales"], t["store_transactions"])
+
+
+STORE_TRANSACTIONS_FILLED_SQL = """
+WITH counts AS (
+  SELECT store_nbr, date, CAST(sum(transactions) AS DOUBLE) AS known FROM (SELECT DISTINCT * FROM store_transactions) GROUP BY ALL
+),
+days AS (
+  SELECT store_nbr, date, known, row_number() OVER (PARTITION BY store_nbr ORDER BY date) AS i
+  FROM (SELECT store_nbr, date FROM store_sales UNION SELECT store_nbr, date FROM store_transactions) LEFT JOIN counts USING (store_nbr, date)
+),
+near AS (
+  SELECT *, max(CASE WHEN known IS NOT NULL THEN i END) OVER (PARTITION BY store_nbr ORDER BY i) AS i0,
+    min(CASE WHEN known IS NOT NULL THEN i END) OVER (PARTITION BY store_nbr ORDER BY i DESC) AS i1
+  FROM days
+)
+SELECT n.store_nbr, n.date,
+  CASE WHEN n.known IS NOT NULL THEN n.known WHEN i0 IS NULL THEN b.known WHEN i1 IS NULL THEN a.known
+       ELSE a.known + (b.known - a.known) * (n.i - i0) / (i1 - i0) END AS transactions,
+  n.known IS NULL AND (i0 IS NOT NULL OR i1 IS NOT NULL) AS is_filled
+FROM near n LEFT JOIN days a ON a.store_nbr = n.store_nbr AND a.i = i0 LEFT JOIN days b ON b.store_nbr = n.store_nbr AND b.i = i1
+"""
