@@ -124,21 +124,45 @@ def event_offsets(anchors: DataFrame, date_col: str = "date", offsets: Sequence[
             .withColumn(date_col, F.date_add(F.col(anchor_col), F.col(offset_col))))
 
 
+#: Neighbouring rows of a long series that one task lags.
+STRETCH_ROWS = 1_000_000
+
+
+def with_lags(df: DataFrame, value: str, order_by: Sequence[str], lags: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """``df`` with ``value`` as it stood each of ``lags`` rows earlier in the global order ``order_by``, for series of any length.
+
+    The series is cut into stretches of equal length. Each gets the last rows of the one before as well, as many as
+    the longest lag, so no task holds more than one stretch. ``order_by`` must be a total order; lags are not negative.
+    """
+    reach = max(lags)
+    length = max(STRETCH_ROWS, reach)
+    place, stretch = F.col("_place"), F.floor(F.col("_place") / length)
+    rows = with_global_position(df, order_by, "_place").withColumn(
+        "_stretch", F.explode(F.when(place % length >= length - reach, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))))
+    w = Window.partitionBy("_stretch").orderBy("_place")
+    lagged = rows.withColumns({name: F.lag(value, int(k)).over(w) for k, name in zip(lags, names)})
+    return lagged.where(F.col("_stretch") == stretch).drop("_place", "_stretch")
+
+
 def lagged_pairs(series: DataFrame, y: str, x: str, order_by: Sequence[str], lags: Sequence[int],
-                 partition_by: Sequence[str] = (), lag_col: str = "lag_months") -> DataFrame:
+                 partition_by: Sequence[str] = (), lag_col: str = "lag_months", long_series: bool = False) -> DataFrame:
     """One row per (series row, lag k): y at position i beside x at position i - k.
 
     Positions count rows in order within each partition, so gaps in the order
-    key are skipped over. The first k rows get a null partner.
+    key are skipped over. The first k rows get a null partner. A series with one row per day or month fits
+    into one task; set ``long_series`` for one without ``partition_by`` that grows with the data.
     """
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
     names = [f"_x_lag_{int(k)}" for k in lags]
-    with_lags = series.select(*partition_by, F.col(y), *[
-        (F.col(x) if int(k) == 0 else F.lag(x, int(k)).over(w)).alias(name)
-        for k, name in zip(lags, names)])
+    if long_series:
+        if partition_by:
+            raise ValueError("a long series has no partition_by")
+        lagged = with_lags(series, x, order_by, lags, names)
+    else:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        lagged = series.select("*", *[(F.col(x) if int(k) == 0 else F.lag(x, int(k)).over(w)).alias(name) for k, name in zip(lags, names)])
     pairs = F.array(*[F.struct(F.lit(int(k)).alias("lag"), F.col(name).alias("x_lag"))
                       for k, name in zip(lags, names)])
-    return (with_lags.select(*partition_by, F.col(y), F.explode(pairs).alias("_pair"))
+    return (lagged.select(*partition_by, F.col(y), F.explode(pairs).alias("_pair"))
             .select(*partition_by, F.col("_pair.lag").alias(lag_col), F.col(y),
                     F.col("_pair.x_lag").alias(x)))
 
