@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import saved
 
-MAGIC = "WARC/1.1\r\n"
+#: Start of a record, up to the minor version: archives of version 1.0 are read as well.
+MAGIC = "WARC/1."
 BLANK = "\r\n\r\n"
 #: Equal payloads from this size on are stored once.
 SHARED_BYTES = 1000
@@ -44,7 +45,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, id_col: str
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
     record = F.concat(
-        F.lit(MAGIC), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", _urn(F.col("id"))),
+        F.lit(f"{MAGIC}1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", _urn(F.col("id"))),
         line("WARC-Date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -99,7 +100,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in splits, cut at each magic string. A payload may hold such strings, or
     whole records; those are found out by following the records' lengths, and stay payload.
     ``payload_bytes`` is the size of the full payload, also for revisits, whose ``payload`` is
-    null. Folders without records give no rows.
+    null. Ids that :func:`write_archives` gave are returned as the keys they stand for, others as they are.
+    Folders without records give no rows.
     """
     raw = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
@@ -113,11 +115,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "header", F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value"))
     records = whole.where("bytes > 0").select("header", "value").unionByName(rejoined)
     body = F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(BLANK) + 1, _header("content-length").cast("int"))
-    http = F.substring_index(F.substring("value", F.length("header") + len(BLANK) + 1, 10_000), BLANK, 1)
+    http = F.substring_index(F.substring("value", F.length("header") + len(BLANK) + 1, F.length("value")), BLANK, 1)
     records = records.withColumn("body", body).withColumn("http", http)
 
     def key(name: str) -> Column:
-        return F.url_decode(F.nullif(F.regexp_extract(_header(name), r"^<urn:page:(.*)>$", 1), F.lit("")))
+        own = F.regexp_extract(_header(name), r"^<urn:page:(.*)>$", 1)
+        return F.when(_header(name).startswith("<urn:page:"), F.url_decode(F.nullif(own, F.lit("")))).otherwise(_header(name))
 
     payload = F.substring("body", F.octet_length("http") + len(BLANK) + 1, 2_147_483_647)
     kind = _header("warc-type")

@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelfwise.llm.web_archive import MAGIC, read_archives, write_archives
+from shelfwise.llm.web_archive import read_archives, write_archives
+
+MAGIC = "WARC/1.1\r\n"
 
 
 def expected_rows(rows):
@@ -57,3 +59,17 @@ def test_round_trip_in_small_splits(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark, spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
     assert read_archives(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_archives_of_others(spark, tmp_path):
+    # Made-up records of version 1.0 with ids of their own, one with HTTP headers of 30,000 bytes.
+    def record(name, headers, payload):
+        block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n{payload}".encode()
+        return f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    cookies = "\r\n".join(f"Set-Cookie: c{k}={'x' * 90}" for k in range(300))
+    payloads = {"a": "plain", "b": "after long headers\r\n\r\né", "c": "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc"}
+    (tmp_path / "other.warc").write_bytes(b"".join(record(n, cookies if n == "b" else "Server: x", p) for n, p in payloads.items()))
+    made = read_archives(spark, str(tmp_path)).collect()
+    as_text = lambda p: bytes(p).decode() if not isinstance(p, str) else p
+    assert {r.record_id: as_text(r.payload) for r in made} == {f"<urn:uuid:{n}>": p for n, p in payloads.items()}
