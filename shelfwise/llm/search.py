@@ -1,29 +1,54 @@
-"""Exact top-k BM25 search over sharded inverted indexes with block maxima."""
+"""Exact top-k BM25 search by block-max WAND over inverted indexes, one for each shard."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.llm.columns import add_columns
+from shelfwise.llm.columns import SLICE_ROWS, add_columns
 from shelfwise.llm.words import ALPHANUMERIC, as_bytes, word_blocks, word_hashes
+from shelfwise.session import saved, scratch_dir
 
 K1, B = 1.2, 0.75
-#: Documents in an index, and queries answered by it in one task.
-SHARD_ROWS, QUERY_ROWS = 10_000, 2_000
-#: Documents that share one upper bound for each term.
+#: A shard is closed at this many documents, or at this many postings.
+SHARD_ROWS, SHARD_POSTINGS = 8_192, 1_000_000
+#: Terms of the queries that tasks receive at a time: 8 MB.
+QUERY_TERMS = 500_000
+#: Neighbouring documents that share one upper bound for each term.
 BLOCK = 64
+#: Blocks scored before the lowest score to beat is raised again.
+STRIDE = 32
+#: Share of the score to beat that the most common terms may make up together; their postings are not read.
+COMMON = 0.6
+#: Room for rounding when a bound is compared with a score.
+_SLACK = 1 - 1e-9
 
 _VECTOR = [T.StructField("terms", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.IntegerType()))]
 
 
-def _vectors(texts: pa.Array) -> list[pa.Array]:
+class Best(NamedTuple):
+    """The best documents found so far for one query, best first."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def floor(self, k: int) -> float:
+        return self.scores[-1] if len(self.scores) == k else 0.0
+
+    def merged(self, scores: np.ndarray, ids: np.ndarray, k: int) -> Best:
+        scores, ids = np.concatenate((self.scores, scores)), np.concatenate((self.ids, ids))
+        order = np.argsort(ids, kind="stable")
+        order = order[np.argsort(-scores[order], kind="stable")][:k]
+        return Best(scores[order], ids[order])
+
+
+def _term_counts(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct terms of each text, as hashes, and how often each occurs."""
     terms, counts = [], []
     for block in word_blocks(as_bytes(texts), ALPHANUMERIC, lower=True):
@@ -32,18 +57,17 @@ def _vectors(texts: pa.Array) -> list[pa.Array]:
             found, n = np.unique(hashes[a:b], return_counts=True)
             terms.append(found)
             counts.append(n)
-    offsets = pa.array(np.concatenate(([0], np.cumsum([len(t) for t in terms]))).astype(np.int32))
-    flat = lambda parts, kind: pa.array(np.concatenate([np.zeros(0, kind), *parts]).astype(kind))
-    return [pa.ListArray.from_arrays(offsets, flat(terms, np.int64)), pa.ListArray.from_arrays(offsets, flat(counts, np.int32))]
+    return terms, counts
 
 
-def _document_frequencies(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = np.unique(_vectors(batch.column(0))[0].flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["term", "n"])
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
 
-    return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("df"))
+
+def _vectors(texts: pa.Array) -> list[pa.Array]:
+    terms, counts = _term_counts(texts)
+    offsets = pa.array(np.concatenate(([0], np.cumsum([len(t) for t in terms]))).astype(np.int32))
+    return [pa.ListArray.from_arrays(offsets, pa.array(_joined(terms, np.int64))), pa.ListArray.from_arrays(offsets, pa.array(_joined(counts, np.int32)))]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -52,113 +76,188 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _shard_row(ids: list[pa.Array], terms: list[np.ndarray], counts: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """One shard: its documents, and the postings of each term in document order."""
+    # Documents with the same most frequent term, mostly those in one language, become neighbours.
+    order = np.argsort([t[np.argmax(c)] if len(t) else 0 for t, c in zip(terms, counts, strict=True)], kind="stable")
+    lengths = np.array([counts[d].sum() for d in order], np.int64)
+    term, count = _joined([terms[d] for d in order], np.int64), _joined([counts[d] for d in order], np.int32)
+    doc = np.repeat(np.arange(len(order), dtype=np.int32), [len(terms[d]) for d in order])
+    by_term = np.argsort(term, kind="stable")
+    distinct, sizes = np.unique(term, return_counts=True)
+    row = [pa.concat_arrays(ids).take(pa.array(order)), *map(pa.array, (lengths, distinct, sizes.astype(np.int32), doc[by_term], count[by_term]))]
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row], names)
+
+
+def build_index(spark: SparkSession, docs: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """One row per shard of ``docs(id, text)``, saved. A task cuts the rows it reads into shards, so documents are not shuffled."""
+    whole = T.ArrayType(T.IntegerType())
+    schema = T.StructType([T.StructField("ids", T.ArrayType(docs.schema["id"].dataType)), T.StructField("lengths", T.ArrayType(T.LongType())),
+                           T.StructField("terms", T.ArrayType(T.LongType())), T.StructField("sizes", whole), T.StructField("docs", whole),
+                           T.StructField("counts", whole)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, terms, counts, postings = [], [], [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, min(SLICE_ROWS, shard_rows)):
+                part = batch.slice(at, min(SLICE_ROWS, shard_rows))
+                found, n = _term_counts(part.column(1))
+                size = sum(map(len, found))
+                if ids and (len(terms) + len(found) > shard_rows or postings + size > SHARD_POSTINGS):
+                    yield _shard_row(ids, terms, counts, schema.names)
+                    ids, terms, counts, postings = [], [], [], 0
+                ids.append(part.column(0))
+                terms, counts, postings = terms + found, counts + n, postings + size
+        if ids:
+            yield _shard_row(ids, terms, counts, schema.names)
+
+    return saved(spark, docs.select("id", "text").mapInArrow(run, schema), "search-index")
+
+
 class ShardIndex:
     """Postings of one shard by term and block of documents, with the largest impact in each block."""
 
-    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], mean_length: float) -> None:
-        # Documents with the same most frequent term, mostly those in one language, become neighbours.
-        self.order = np.argsort([t[np.argmax(c)] if len(t) else 0 for t, c in zip(terms, counts, strict=True)], kind="stable")
-        sizes = np.array([len(terms[d]) for d in self.order], np.int64)
-        term = np.concatenate([np.zeros(0, np.int64), *(terms[d] for d in self.order)])
-        count = np.concatenate([np.zeros(0), *(counts[d] for d in self.order)])
-        lengths = np.array([counts[d].sum() for d in self.order], np.float64)
-        doc = np.repeat(np.arange(len(self.order)), sizes)
-        impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean_length))
-        by_term = np.argsort(term, kind="stable")
-        term, self.doc, self.impact = term[by_term], doc[by_term], impact[by_term]
-        block = self.doc // BLOCK
-        new = np.ones(len(term), bool)
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, sizes: np.ndarray, docs: np.ndarray,
+                 counts: np.ndarray, mean_length: float) -> None:
+        self.ids, self.terms, self.sizes, self.docs = ids, terms, sizes, docs
+        self.impacts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length)[docs])
+        term, block = np.repeat(np.arange(len(terms)), sizes), docs // BLOCK
+        new = np.ones(len(docs), bool)
         new[1:] = (term[1:] != term[:-1]) | (block[1:] != block[:-1])
-        self.part = np.append(np.flatnonzero(new), len(term))
-        self.part_block = block[self.part[:-1]]
-        self.part_max = np.maximum.reduceat(self.impact, self.part[:-1]) if len(term) else self.impact
-        part_term = term[self.part[:-1]]
-        self.terms, first = np.unique(part_term, return_index=True)
-        self.first = np.append(first, len(part_term))
-        self.n_blocks = -(-len(self.order) // BLOCK)
-
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best documents, ties by id. Blocks whose bound is below the k-th score are skipped."""
+        starts = np.flatnonzero(new)
+        self.part = np.append(starts, len(docs))
+        self.part_block = block[starts]
+        self.part_max = np.maximum.reduceat(self.impacts, starts) if len(starts) else self.impacts
+        self.first = np.searchsorted(term[starts], np.arange(len(terms) + 1))
+        self.block_of = np.arange(len(ids)) // BLOCK
+        self.n_blocks = -(-len(ids) // BLOCK)
+        # The same postings by document, to score single documents in full.
+        by_doc = np.argsort(docs, kind="stable")
+        self.own_terms, self.own_impacts = term[by_doc], self.impacts[by_doc]
+        self.own = np.searchsorted(docs[by_doc], np.arange(len(ids) + 1))
+        self.weights = np.zeros(len(terms))
+
+    def _with_scores(self, docs: np.ndarray, best: Best, k: int) -> Best:
+        """``best`` with the full scores of ``docs`` taken in."""
+        starts, ends = self.own[docs], self.own[docs + 1]
+        places = _ranges(starts, ends)
+        scores = np.bincount(np.repeat(np.arange(len(docs)), ends - starts), self.weights[self.own_terms[places]] * self.own_impacts[places], len(docs))
+        good = (scores > 0) & (scores >= best.floor(k))
+        return best.merged(scores[good], self.ids[docs[good]], k) if good.any() else best
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, best: Best, k: int) -> Best:
+        """``best`` after all documents of this shard had their chance.
+
+        The cursors of all terms move through the documents in order, side by side. Their next stop
+        is the first block whose maxima add up to the k-th best score, and in it the documents
+        (pivots) that can still reach that score by the terms they hold. Only pivots are scored.
+        """
         at = np.searchsorted(self.terms, terms)
-        known = self.terms[np.minimum(at, len(self.terms) - 1)] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        known = np.flatnonzero(at < len(self.terms))
+        known = known[self.terms[at[known]] == terms[known]]
+        if not len(known):
+            return best
+        # Common terms first.
+        known = known[np.argsort(-self.sizes[at[known]], kind="stable")]
         at, weights = at[known], weights[known]
+        self.weights[at] = weights
+        n_parts = self.first[at + 1] - self.first[at]
         parts = _ranges(self.first[at], self.first[at + 1])
-        weight = np.repeat(weights, self.first[at + 1] - self.first[at])
-        blocks = self.part_block[parts]
-        bounds = np.bincount(blocks, weight * self.part_max[parts], self.n_blocks)
-        by_block = np.argsort(blocks, kind="stable")
-        parts, weight = parts[by_block], weight[by_block]
-        edges = np.searchsorted(blocks[by_block], np.arange(self.n_blocks + 1))
-        queue, rows, scores, taken, step = np.argsort(-bounds), np.zeros(0, np.int64), np.zeros(0), 0, 1
-        while taken < len(queue):
-            floor = scores[-1] if len(scores) == k else 0.0
-            chosen = queue[taken:taken + step]
-            chosen = chosen[(bounds[chosen] * (1 + 1e-9) >= floor) & (bounds[chosen] > 0)]
-            if not len(chosen):
+        blocks, weight = self.part_block[parts], np.repeat(weights, n_parts)
+        maxima = weight * self.part_max[parts]
+        bounds = np.bincount(blocks, maxima, self.n_blocks)
+        if len(best.scores) < k:
+            # A first score to beat, from the most promising blocks.
+            chosen = np.argsort(-bounds, kind="stable")[:1 + k // BLOCK]
+            best = self._with_scores(np.flatnonzero(np.isin(self.block_of, chosen)), best, k)
+            bounds[chosen] = 0
+
+        edges = np.cumsum(n_parts)
+        list_max = np.maximum.reduceat(maxima, edges - n_parts)
+        n_common = np.searchsorted(np.cumsum(list_max), COMMON * best.floor(k), side="right")
+        split = edges[n_common - 1] if n_common else 0
+        rest = np.bincount(blocks[:split], maxima[:split], self.n_blocks)
+        parts, blocks, weight = parts[split:], blocks[split:], weight[split:]
+
+        cursor = 0
+        while cursor < self.n_blocks:
+            floor = best.floor(k) * _SLACK
+            stops = cursor + np.flatnonzero((bounds[cursor:] >= floor) & (bounds[cursor:] > 0))[:STRIDE]
+            if not len(stops):
                 break
-            taken, step = taken + step, min(2 * step, 64)
-            picked = _ranges(edges[chosen], edges[chosen + 1])
-            postings = _ranges(self.part[parts[picked]], self.part[parts[picked] + 1])
-            spread = np.repeat(weight[picked], self.part[parts[picked] + 1] - self.part[parts[picked]])
-            slot = np.zeros(self.n_blocks, np.int64)
-            slot[chosen] = np.arange(len(chosen))
-            doc = self.doc[postings]
-            found = np.bincount(slot[doc // BLOCK] * BLOCK + doc % BLOCK, spread * self.impact[postings], len(chosen) * BLOCK)
-            hit = np.flatnonzero(found >= max(floor, 1e-12))
-            rows = np.concatenate((rows, self.order[chosen[hit // BLOCK] * BLOCK + hit % BLOCK]))
-            scores = np.concatenate((scores, found[hit]))
-            best = np.lexsort((ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+            cursor = stops[-1] + 1
+            open_blocks = np.zeros(self.n_blocks, bool)
+            open_blocks[stops] = True
+            here = open_blocks[blocks]
+            starts, ends = self.part[parts[here]], self.part[parts[here] + 1]
+            postings = _ranges(starts, ends)
+            reach = np.bincount(self.docs[postings], np.repeat(weight[here], ends - starts) * self.impacts[postings], len(self.ids)) + rest[self.block_of]
+            pivots = np.flatnonzero(open_blocks[self.block_of] & (reach >= floor) & (reach > 0))
+            best = self._with_scores(pivots, best, k)
+        self.weights[at] = 0
+        return best
+
+
+def _weighted_queries(spark: SparkSession, index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame:
+    """(query_id, terms, weights) of ``queries(query_id, text)``: how often each term stands in the query, times its rarity."""
+    frequencies = index.select(F.explode(F.arrays_zip("terms", "sizes")).alias("t")).groupBy(F.col("t.terms").alias("term")).agg(F.sum("t.sizes").alias("df"))
+    terms = add_columns(queries, "text", _VECTOR, _vectors, keep=["query_id"]).select("query_id", F.explode(F.arrays_zip("terms", "counts")).alias("t"))
+    counted = terms.groupBy("query_id", F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("n"))
+    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weighted = counted.join(frequencies, "term").groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", (F.col("n") * idf).alias("weight")))).alias("t"))
+    return saved(spark, weighted.select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")), "search-queries")
 
 
 def search(spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
-           shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
+           shard_rows: int = SHARD_ROWS, query_terms: int = QUERY_TERMS) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` documents with the highest BM25 scores for each row of ``queries``.
 
-    ``queries`` has the columns of ``docs`` that are named here; whole texts are queries. Documents are
-    dealt into shards, queries into blocks, and each pair is one task with an index of its own.
+    ``queries`` has the columns of ``docs`` that are named here; whole texts are queries. Each shard
+    is indexed once. Queries then go to all shards in blocks of about ``query_terms`` terms, a bound on what tasks
+    receive at a time. A task takes the scores to beat from one of its shards to the next.
     Term and length statistics are those of all documents, so scores compare across shards and
     the merged result is exact. Words are runs of ASCII letters, digits and non-ASCII characters,
     lower-cased (A-Z). A query finds only documents that share a word with it: none if it is null
     or has no word. Ties go to the smaller id. Rows with a null id are left out; queries with one
-    id share a list.
+    id count as one text.
     """
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    index = build_index(spark, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null"), shard_rows)
+    n_words = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    n_docs, total = index.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.coalesce(F.sum(n_words), F.lit(0))).first()
+    mean_length = max(1.0, total / max(1, n_docs))
     asked = queries.select(F.col(id_col).alias("query_id"), F.col(text_col).alias("text")).where("query_id is not null")
-    n_docs, n_queries = plain.count(), asked.count()
-    shards, groups = max(1, -(-n_docs // shard_rows)), max(1, -(-n_queries // query_rows))
-    vectors = add_columns(plain, "text", _VECTOR, _vectors, keep=["id"])
-    total = add_columns(plain, "text", [T.StructField("length", T.LongType())], _lengths, keep=[]).agg(F.sum("length")).first()[0]
-    mean_length = max(1.0, (total or 0) / max(1, n_docs))
-
-    terms = add_columns(asked, "text", _VECTOR, _vectors, keep=["query_id"]).select(
-        "query_id", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select("query_id", F.col("t.terms").alias("term"), F.col("t.counts").alias("n"))
-    idf = F.log(1 + (F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = terms.join(_document_frequencies(plain), "term").groupBy("query_id").agg(
-        F.array_sort(F.collect_list(F.struct("term", (F.col("n") * idf).alias("weight")))).alias("t")).select(
-        "query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"))
-
-    # Each side is repeated for every block of the other: a query set against all documents.
-    left = vectors.select("id", "terms", "counts", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"),
-                          F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
-    right = weighted.select("query_id", "terms", "weights", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-                            F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group"))
-
-    def answer(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        index = ShardIndex(own["terms"].tolist(), own["counts"].tolist(), mean_length)
-        ids, out = own["id"].to_numpy(), []
-        for query, words, weights in zip(asked["query_id"], asked["terms"], asked["weights"], strict=True):
-            rows, scores = index.top(words, weights, k, ids)
-            out.append(pd.DataFrame({"query_id": query, "id": ids[rows], "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": ids[:0], "id": ids[:0], "score": np.zeros(0)})
+    weighted = _weighted_queries(spark, index, asked, n_docs)
 
     kind = docs.schema[id_col].dataType
     schema = T.StructType([T.StructField("query_id", kind), T.StructField("id", kind), T.StructField("score", T.DoubleType())])
-    found = left.groupBy("shard", "group").cogroup(right.groupBy("shard", "group")).applyInPandas(answer, schema)
+    blocks = -(-(weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // query_terms)
+    path = scratch_dir(spark, "search-results")
+    spark.createDataFrame([], schema).write.parquet(path)
+    for block in range(blocks):
+        sent = spark.sparkContext.broadcast(weighted.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow().combine_chunks())
+        index.mapInArrow(_answers(sent, mean_length, k, schema), schema).write.mode("append").parquet(path)
+        sent.destroy()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    found = spark.read.schema(schema).parquet(path).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _lengths(texts: pa.Array) -> list[pa.Array]:
-    return [pa.array([n for b in word_blocks(as_bytes(texts), ALPHANUMERIC, lower=True) for n in np.diff(b.first).tolist()], pa.int64())]
+def _answers(sent, mean_length: float, k: int, schema: T.StructType):
+    """A function from shards to the best documents in them for each query that was ``sent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, best = sent.value, None
+        asked = [(t.values.to_numpy(), w.values.to_numpy()) for t, w in zip(table["terms"], table["weights"], strict=True)]
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, *rest = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
+                shard = ShardIndex(ids, *rest, mean_length)
+                best = best or [Best(np.zeros(0), ids[:0])] * len(asked)
+                best = [shard.search(terms, weights, b, k) for (terms, weights), b in zip(asked, best, strict=True)]
+        if best:
+            query = table["query_id"].combine_chunks().take(pa.array(np.repeat(np.arange(len(best)), [len(b.ids) for b in best])))
+            found = pa.array(np.concatenate([b.ids for b in best]), batch.schema.field(0).type.value_type)
+            yield pa.RecordBatch.from_arrays([query, found, pa.array(np.concatenate([b.scores for b in best]))], schema.names)
+
+    return run
