@@ -24,10 +24,12 @@ QUERY_TERMS = 500_000
 BLOCK = 64
 #: Blocks scored before the lowest score to beat is raised again.
 STRIDE = 32
-#: Share of the score to beat that the most common terms may make up together; their postings are not read.
-COMMON = 0.6
-#: Room for rounding when a bound is compared with a score.
-_SLACK = 1 - 1e-9
+#: Terms in at least this share of a shard's documents are common: what they add to each document is one matrix product.
+COMMON = 1 / 32
+#: Queries in one such product.
+TOGETHER = 64
+#: Room for rounding when a bound is compared with a score; common terms are added up in single precision.
+_SLACK = 1 - 1e-5
 
 _VECTOR = [T.StructField("terms", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.IntegerType()))]
 
@@ -129,8 +131,13 @@ class ShardIndex:
         self.part_block = block[starts]
         self.part_max = np.maximum.reduceat(self.impacts, starts) if len(starts) else self.impacts
         self.first = np.searchsorted(term[starts], np.arange(len(terms) + 1))
-        self.block_of = np.arange(len(ids)) // BLOCK
         self.n_blocks = -(-len(ids) // BLOCK)
+        common = np.flatnonzero(sizes >= max(1, COMMON * len(ids)))
+        self.row = np.full(len(terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.n_blocks * BLOCK), np.float32)
+        dense = self.row[term] >= 0
+        self.common[self.row[term[dense]], docs[dense]] = self.impacts[dense]
         # The same postings by document, to score single documents in full.
         by_doc = np.argsort(docs, kind="stable")
         self.own_terms, self.own_impacts = term[by_doc], self.impacts[by_doc]
@@ -145,40 +152,37 @@ class ShardIndex:
         good = (scores > 0) & (scores >= best.floor(k))
         return best.merged(scores[good], self.ids[docs[good]], k) if good.any() else best
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: Best, k: int) -> Best:
-        """``best`` after all documents of this shard had their chance.
+    def search(self, asked: list[tuple[np.ndarray, np.ndarray]], best: list[Best], k: int) -> list[Best]:
+        """``best`` of each query, given by terms and weights, after all documents of this shard had their chance."""
+        out = []
+        for first in range(0, len(asked), TOGETHER):
+            found = []
+            shares = np.zeros((min(TOGETHER, len(asked) - first), len(self.common)), np.float32)
+            for share, (terms, weights) in zip(shares, asked[first:first + TOGETHER], strict=True):
+                at = np.searchsorted(self.terms, terms)
+                known = np.flatnonzero(at < len(self.terms))
+                known = known[self.terms[at[known]] == terms[known]]
+                at, weights = at[known], weights[known]
+                row = self.row[at]
+                share[row[row >= 0]] = weights[row >= 0]
+                found.append((at, weights, row < 0))
+            for (at, weights, rare), reach, own in zip(found, shares @ self.common, best[first:first + TOGETHER], strict=True):
+                self.weights[at] = weights
+                out.append(self._sweep(at[rare], weights[rare], reach, own, k) if len(at) else own)
+                self.weights[at] = 0
+        return out
+
+    def _sweep(self, at: np.ndarray, weights: np.ndarray, reach: np.ndarray, best: Best, k: int) -> Best:
+        """``best`` after one query. ``reach`` holds what common terms add to each document, ``at`` and ``weights`` the other terms.
 
         The cursors of all terms move through the documents in order, side by side. Their next stop
         is the first block whose maxima add up to the k-th best score, and in it the documents
-        (pivots) that can still reach that score by the terms they hold. Only pivots are scored.
+        (pivots) that reach that score by the terms they hold. Only pivots are scored in full.
         """
-        at = np.searchsorted(self.terms, terms)
-        known = np.flatnonzero(at < len(self.terms))
-        known = known[self.terms[at[known]] == terms[known]]
-        if not len(known):
-            return best
-        # Common terms first.
-        known = known[np.argsort(-self.sizes[at[known]], kind="stable")]
-        at, weights = at[known], weights[known]
-        self.weights[at] = weights
         n_parts = self.first[at + 1] - self.first[at]
-        parts = _ranges(self.first[at], self.first[at + 1])
-        blocks, weight = self.part_block[parts], np.repeat(weights, n_parts)
-        maxima = weight * self.part_max[parts]
-        bounds = np.bincount(blocks, maxima, self.n_blocks)
-        if len(best.scores) < k:
-            # A first score to beat, from the most promising blocks.
-            chosen = np.argsort(-bounds, kind="stable")[:1 + k // BLOCK]
-            best = self._with_scores(np.flatnonzero(np.isin(self.block_of, chosen)), best, k)
-            bounds[chosen] = 0
-
-        edges = np.cumsum(n_parts)
-        list_max = np.maximum.reduceat(maxima, edges - n_parts)
-        n_common = np.searchsorted(np.cumsum(list_max), COMMON * best.floor(k), side="right")
-        split = edges[n_common - 1] if n_common else 0
-        rest = np.bincount(blocks[:split], maxima[:split], self.n_blocks)
-        parts, blocks, weight = parts[split:], blocks[split:], weight[split:]
-
+        parts, weight = _ranges(self.first[at], self.first[at + 1]), np.repeat(weights, n_parts)
+        blocks = self.part_block[parts]
+        bounds = np.bincount(blocks, weight * self.part_max[parts], self.n_blocks) + reach.reshape(-1, BLOCK).max(axis=1)
         cursor = 0
         while cursor < self.n_blocks:
             floor = best.floor(k) * _SLACK
@@ -186,15 +190,18 @@ class ShardIndex:
             if not len(stops):
                 break
             cursor = stops[-1] + 1
-            open_blocks = np.zeros(self.n_blocks, bool)
-            open_blocks[stops] = True
-            here = open_blocks[blocks]
+            slot = np.full(self.n_blocks, -1)
+            slot[stops] = np.arange(len(stops))
+            here = slot[blocks] >= 0
             starts, ends = self.part[parts[here]], self.part[parts[here] + 1]
             postings = _ranges(starts, ends)
-            reach = np.bincount(self.docs[postings], np.repeat(weight[here], ends - starts) * self.impacts[postings], len(self.ids)) + rest[self.block_of]
-            pivots = np.flatnonzero(open_blocks[self.block_of] & (reach >= floor) & (reach > 0))
-            best = self._with_scores(pivots, best, k)
-        self.weights[at] = 0
+            docs = self.docs[postings]
+            total = np.bincount(slot[docs // BLOCK] * BLOCK + docs % BLOCK, np.repeat(weight[here], ends - starts) * self.impacts[postings], len(stops) * BLOCK)
+            total = total + reach.reshape(-1, BLOCK)[stops].ravel()
+            if len(total) > k:
+                floor = max(floor, np.partition(total, -k)[-k] * _SLACK)
+            pivots = np.flatnonzero((total >= floor) & (total > 0))
+            best = self._with_scores(stops[pivots // BLOCK] * BLOCK + pivots % BLOCK, best, k)
         return best
 
 
@@ -254,7 +261,7 @@ def _answers(sent, mean_length: float, k: int, schema: T.StructType):
                 ids, *rest = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
                 shard = ShardIndex(ids, *rest, mean_length)
                 best = best or [Best(np.zeros(0), ids[:0])] * len(asked)
-                best = [shard.search(terms, weights, b, k) for (terms, weights), b in zip(asked, best, strict=True)]
+                best = shard.search(asked, best, k)
         if best:
             query = table["query_id"].combine_chunks().take(pa.array(np.repeat(np.arange(len(best)), [len(b.ids) for b in best])))
             found = pa.array(np.concatenate([b.ids for b in best]), batch.schema.field(0).type.value_type)
