@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 from shelfwise.session import saved
 from shelfwise.llm.words import SPACED, WordBlock, as_bytes, pair_hashes, window_hashes, word_blocks, word_hashes
 
-#: Bits of the table of repeated half windows that tasks receive: 16 MB, whatever the corpus holds.
-FILTER_BITS = 27
+#: The table of repeated half windows that tasks receive has 2**FILTER_BITS bits at most: 64 MB.
+FILTER_BITS = 29
+#: Bits in that table for each repeated half, as long as it stays under its limit.
+BITS_PER_HALF = 16
 #: Half windows at this many places or more are hot: the windows around them are compared in two rounds.
 HOT = 10_000
 SALTS = 64
 _TEXT_KEY = 0x7FFFFFFF
+#: Turns the hashes of words into others, from which windows get a second hash that owes nothing to the first.
+_SECOND = np.uint64(0xA0761D6478BD642F)
 
 
 def _windows(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,15 +71,19 @@ def _is_set(table: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def later_windows(spark: SparkSession, docs: DataFrame, size: int, filter_bits: int = FILTER_BITS, hot: int = HOT) -> DataFrame:
+def later_windows(spark: SparkSession, docs: DataFrame, size: int, filter_bits: int = FILTER_BITS, hot: int = HOT,
+                  hash_bits: int = 64) -> DataFrame:
     """(id, text_key, starts): windows of ``docs(id, text)`` whose words also stand at an earlier place.
 
     Only windows around a repeated half window are extended to full length and compared. The table
-    of repeated halves may let others through, never hold any back, so the result is exact. All
-    but the first of equal windows are later ones. Where a half stands at ``hot`` places or more,
+    of repeated halves grows with their number, up to 2**``filter_bits`` bits; it may let others
+    through, never hold any back. Windows are equal if ``hash_bits`` bits of one hash and 32 of another are:
+    of 10**13 different windows, no two are likely to agree in all 96. All but the first of equal
+    windows are later ones. Where a half stands at ``hot`` places or more,
     its windows are first compared in ``SALTS`` parts, and the first of each part once more.
     """
     halves = saved(spark, _repeated_anchors(docs, size), "repeated-halves")
+    filter_bits = min(filter_bits, max(6, (BITS_PER_HALF * halves.count()).bit_length()))
     repeated = spark.sparkContext.broadcast(_bit_table(halves, filter_bits))
     crowded = spark.sparkContext.broadcast(_bit_table(halves.where(F.col("n") >= hot), filter_bits))
 
@@ -92,25 +100,27 @@ def later_windows(spark: SparkSession, docs: DataFrame, size: int, filter_bits:
                 keys = np.zeros(len(block.first), np.int64)
                 for k in np.unique(doc).tolist():
                     keys[k] = (xxhash.xxh64_intdigest(texts[block.begin + k], 42) & _TEXT_KEY) << 32
+                first = pair_hashes(halves[starts], halves[starts + size // 2]) >> np.uint64(64 - hash_bits)
+                second = window_hashes(word_hashes(block) * _SECOND ^ _SECOND, size)[starts] >> np.uint64(32)
                 salts = _is_set(crowded.value, halves[anchors], filter_bits) * (1 + (keys[doc] >> 32) % SALTS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pair_hashes(halves[starts], halves[starts + size // 2]).view(np.int64)), batch.column(0).take(pa.array(doc + block.begin)),
-                     pa.array(keys[doc] | (starts - block.first[doc])),
-                     pa.array(salts.astype(np.int8))], ["hash", "id", "place", "salt"])
+                    [pa.array(first.view(np.int64)), pa.array(second.astype(np.uint32).view(np.int32)),
+                     batch.column(0).take(pa.array(doc + block.begin)), pa.array(keys[doc] | (starts - block.first[doc])),
+                     pa.array(salts.astype(np.int8))], schema.names)
 
-    schema = T.StructType([T.StructField("hash", T.LongType()), docs.schema["id"], T.StructField("place", T.LongType()),
-                           T.StructField("salt", T.ByteType())])
+    schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("second", T.IntegerType()), docs.schema["id"],
+                           T.StructField("place", T.LongType()), T.StructField("salt", T.ByteType())])
     windows = docs.select("id", "text").mapInArrow(run, schema)
-    in_part = windows.withColumn("n", F.rank().over(Window.partitionBy("hash", "salt").orderBy("id", "place")))
-    firsts = in_part.where((F.col("salt") > 0) & (F.col("n") == 1)).select("hash", "id", "place")
-    across = firsts.withColumn("n", F.rank().over(Window.partitionBy("hash").orderBy("id", "place")))
+    in_part = windows.withColumn("n", F.rank().over(Window.partitionBy("hash", "second", "salt").orderBy("id", "place")))
+    firsts = in_part.where((F.col("salt") > 0) & (F.col("n") == 1)).select("hash", "second", "id", "place")
+    across = firsts.withColumn("n", F.rank().over(Window.partitionBy("hash", "second").orderBy("id", "place")))
     later = in_part.where("n > 1").select("id", "place").unionByName(across.where("n > 1").select("id", "place"))
     return later.groupBy("id", F.shiftright("place", 32).alias("text_key")).agg(
         F.collect_list(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("starts"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             size: int = 20, filter_bits: int = FILTER_BITS, hot: int = HOT) -> DataFrame:
+                             size: int = 20, filter_bits: int = FILTER_BITS, hot: int = HOT, hash_bits: int = 64) -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by single spaces.
 
     Words are cut at ASCII white space and compared as they are. A word goes if it lies in a run
@@ -122,7 +132,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str =
     if size % 2 or size < 4:
         raise ValueError("size must be even and at least 4")
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    later = later_windows(spark, plain, size, filter_bits, hot)
+    later = later_windows(spark, plain, size, filter_bits, hot, hash_bits)
     joined = plain.join(later, plain["id"].eqNullSafe(later["id"]) & (_text_key(plain["text"]) == later["text_key"]), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,9 @@ def slow_removal(rows, size):
     return out
 
 
-@pytest.mark.parametrize(("size", "filter_bits", "hot"), [(20, 27, 10_000), (20, 20, 3), (4, 8, 20)])
-def test_repeated_passages_match_brute_force(spark, size, filter_bits, hot):
+@pytest.mark.parametrize(("size", "filter_bits", "hot", "hash_bits"), [(20, 29, 10_000, 64), (20, 20, 3, 64), (4, 8, 20, 64), (20, 8, 20, 3)])
+def test_repeated_passages_match_brute_force(spark, size, filter_bits, hot, hash_bits):
+    """The last case leaves 3 bits of the first hash, so that most different windows share it."""
     rng = random.Random(size)
     passages = [" ".join(rng.choices("abcdefgh", k=rng.randrange(15, 60))) for _ in range(6)]
     texts = [None, "", "one", "ha " * 100, "x y z " * 50, "x\ty\nz " * 30, "x\x1cy é\xa0b"]
@@ -36,7 +37,7 @@ def test_repeated_passages_match_brute_force(spark, size, filter_bits, hot):
     texts += texts[8:12]
     rows = [(k, t) for k, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("place", F.lit("clash")).repartition(5)
-    got = remove_repeated_passages(spark, docs, size=size, filter_bits=filter_bits, hot=hot).collect()
+    got = remove_repeated_passages(spark, docs, size=size, filter_bits=filter_bits, hot=hot, hash_bits=hash_bits).collect()
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == slow_removal(rows, size)
     assert remove_repeated_passages(spark, docs.limit(0)).collect() == []
 
