@@ -17,7 +17,7 @@ from shelfwise.llm.words import SPACED, WordBlock, as_bytes, pair_hashes, window
 #: The table of repeated half windows that tasks receive has 2**FILTER_BITS bits at most: 64 MB.
 FILTER_BITS = 29
 #: Bits in that table for each repeated half, as long as it stays under its limit.
-BITS_PER_HALF = 16
+BITS_PER_HALF = 128
 #: Half windows at this many places or more are hot: the windows around them are compared in two rounds.
 HOT = 10_000
 SALTS = 64
