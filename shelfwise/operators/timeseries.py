@@ -70,7 +70,7 @@ def _known(pos: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), F.struct(pos.alias("p"), value.alias("v")))
 
 
-def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str]) -> DataFrame:
+def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str], stretch: Column | None = None) -> DataFrame:
     """Fill nulls of ``value`` along the global order ``order_by``.
 
     A null between two known values at positions i0 < i < i1 gets
@@ -78,10 +78,18 @@ def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str])
     not days. Trailing nulls then take the last known value and leading nulls
     the first one; a series without any known value stays null. ``order_by``
     must be a total order (add an arrival tag to break ties).
+
+    The series is worked on in ranges, which are saved first. ``stretch``, a value that is never
+    null or decreasing along the order, cuts it instead: then nothing runs before the result is
+    used. One row per stretch meets in one task, and each task holds whole stretches.
     """
     pid, local, pos = "_fill_pid", "_fill_local", "_fill_pos"
     v = F.col(value)
-    ordered = _ranged(df, order_by, pid, local)
+    if stretch is None:
+        ordered = _ranged(df, order_by, pid, local)
+    else:
+        in_stretch = Window.partitionBy(pid).orderBy(*order_by)
+        ordered = df.withColumn(pid, stretch).withColumn(local, F.row_number().over(in_stretch) - 1)
 
     # One row per range: its size and its first and last known points.
     summary = ordered.groupBy(pid).agg(
@@ -99,8 +107,8 @@ def fill_linear_by_position(df: DataFrame, value: str, order_by: Sequence[str])
         .over(by_range.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
     )
 
-    # The summary has one row per partition, a bound that does not grow with the data.
-    positioned = (ordered.join(F.broadcast(summary), pid)
+    # With saved ranges the summary has one row per partition, a bound that does not grow with the data.
+    positioned = (ordered.join(F.broadcast(summary) if stretch is None else summary, pid)
                   .withColumn(pos, F.col("_offset") + F.col(local)))
     known = _known(F.col(pos), v)
     ahead = Window.partitionBy(pid).orderBy(local).rowsBetween(Window.unboundedPreceding, 0)

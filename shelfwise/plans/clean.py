@@ -12,16 +12,21 @@ from shelfwise.sources.schemas import TABLE_NAMES
 from shelfwise.session import run_together
 from shelfwise.sources.tables import read_tables
 
+#: Rows of one date are filled in blocks of at most 2**ARRIVAL_BLOCK_BITS rows.
+ARRIVAL_BLOCK_BITS = 16
+
 
 def fill_oil_prices(oil: DataFrame) -> DataFrame:
     """The oil table with its price gaps filled; repeated rows kept, no dates added.
 
     Rows are ordered by date, ties in arrival order. A missing price between
     two known ones is interpolated by row position; trailing gaps take the
-    last known price and leading gaps the first one.
+    last known price and leading gaps the first one. Nothing runs before the
+    prices are used: the series is cut by date, and within a date by blocks of arrival.
     """
     tagged = with_arrival_order(oil)
-    return fill_linear_by_position(tagged, "dcoilwtico", ["date", ARRIVAL_COL]).drop(ARRIVAL_COL)
+    stretch = F.struct("date", F.shiftright(ARRIVAL_COL, ARRIVAL_BLOCK_BITS).alias("block"))
+    return fill_linear_by_position(tagged, "dcoilwtico", ["date", ARRIVAL_COL], stretch).drop(ARRIVAL_COL)
 
 
 def oil_price_filled(oil: DataFrame) -> DataFrame:

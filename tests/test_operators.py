@@ -170,8 +170,9 @@ def test_ranks_and_fills_keep_every_row_of_large_tables(spark, partitions):
         expected = got.groupby("state")["total"].rank(method="min", ascending=False).astype(int)
         assert len(got) == n == got["id"].nunique() and (got["rank"] == expected).all()
         series = stores.select("id", "extra", F.when(F.col("total") % 4 == 0, F.col("total").cast("double")).alias("price"))
-        filled = fill_linear_by_position(series, "price", ["id"]).toPandas().sort_values("id")
         plain = series.toPandas().sort_values("id")["price"].interpolate().bfill()
-        assert len(filled) == n and (abs(filled["price"].to_numpy() - plain.to_numpy()) < 1e-6).all()
+        for stretch in (None, F.shiftright("id", 3), F.lit(0)):
+            filled = fill_linear_by_position(series, "price", ["id"], stretch).toPandas().sort_values("id")
+            assert len(filled) == n and (abs(filled["price"].to_numpy() - plain.to_numpy()) < 1e-6).all()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
