@@ -77,7 +77,9 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     All runs of words are joined to the runs of the templates. Matches with one offset between
     document and template form a diagonal; a notice with words put in or left out matches on
     neighbouring diagonals, which are merged. A notice counts if ``COVERAGE`` of its runs match
-    within a stretch of about its length; a phrase must match whole. Each place has ``label``,
+    within a stretch of about its length; a phrase must match whole. Where notices overlap, as those
+    of two versions of a licence do, the one with most matching runs counts, of equals the one
+    that is matched most fully. Each place has ``label``,
     ``phrase``, ``start`` and ``end`` (words from 0) and ``coverage``. Words are runs of ASCII
     letters, digits and non-ASCII characters, lower-cased (A-Z). Null and empty texts have none.
     Equal rows each get the same result.
@@ -100,8 +102,18 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         F.max("last").alias("last"), F.max("n").alias("n"))
     coverage = F.col("matched") / F.col("runs")
     fits = (coverage >= COVERAGE) & (F.col("last") - F.col("start") < F.col("runs") + 2 * SLACK)
-    place = F.struct("start", (F.col("last") + F.col("size")).alias("end"), "label", "phrase", coverage.alias("coverage"))
-    listed = merged.groupBy(*document).agg(
-        F.array_sort(F.collect_list(F.when(fits & (F.col("template") >= 0), place))).alias("found"),
+    # Notices that overlap, directly or by others, form a stretch of the text; phrases take no part in this.
+    by_start = Window.partitionBy(*document).orderBy("start", "template", "group")
+    reach = F.max(F.when(F.col("notice"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    fit = F.struct("matched", "coverage")
+    rivals = (merged.withColumns({"coverage": coverage, "end": F.col("last") + F.col("size"), "fits": fits & (F.col("template") >= 0)})
+              .withColumn("notice", F.col("fits") & ~F.col("phrase"))
+              .withColumn("begins", (F.col("notice") & (F.col("start") >= F.coalesce(reach, F.lit(0)))).cast("int"))
+              .withColumn("stretch", F.sum("begins").over(by_start))
+              .withColumn("best", F.max(F.when(F.col("notice"), fit)).over(Window.partitionBy(*document, "stretch"))))
+    counts = F.col("fits") & (F.col("phrase") | (fit == F.col("best")))
+    place = F.struct("start", "end", "label", "phrase", "coverage")
+    listed = rivals.groupBy(*document).agg(
+        F.array_sort(F.collect_list(F.when(counts, place))).alias("found"),
         F.max(F.when(F.col("template") < 0, F.col("n"))).alias("copies"))
     return listed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(F.col("id").alias(id_col), "n_words", "found")

@@ -75,3 +75,16 @@ def test_license_places(spark):
     assert notices[64] == [("mit-text", 2)]
     assert not any(v for k, v in notices.items() if k != 64)
     assert scan_licenses(spark, docs.limit(0)).collect() == []
+
+
+def test_versions_and_variants_of_licenses_are_told_apart(spark):
+    """Every notice is found as itself alone, also with numbered clauses and with another one behind it."""
+    texts = {label: " ".join(text.split()) for label, text in NOTICES.items()}
+    rows = [(label, text) for label, text in texts.items()]
+    rows += [("bsd-3-clause-text", texts["bsd-3-clause-text"].replace("Redistributions of", "1. Redistributions of").replace(
+        "Redistributions in", "2. Redistributions in").replace("Neither", "3. Neither"))]
+    rows += [("gpl-2.0-text,mit-text", f"{texts['gpl-2.0-text']} {texts['mit-text']}"), ("gpl-3.0-text", f"{texts['gpl-3.0-text']} " * 300)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["found"] for r in scan_licenses(spark, docs).collect()}
+    assert [",".join(sorted({p["label"] for p in got[k] if not p["phrase"]})) for k in range(len(rows))] == [label for label, _ in rows]
+    assert len([p for p in got[len(rows) - 1] if not p["phrase"]]) == 300
