@@ -28,6 +28,15 @@ SIDE_TABLES = tuple(n for n in TABLE_NAMES if n != "store_sales")
 PLACE = ("year", "month", "arrival")
 
 
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose id is not in ``known``.
+
+    Ids take little room in a file and much in memory, so going by file size the planner would broadcast
+    millions of them through Spark's driver. The hint has both sides shuffled instead.
+    """
+    return rows.join(known.hint("merge"), "id", "left_anti")
+
+
 @dataclass(frozen=True)
 class KeptWide:
     """A wide table kept up to date under the folder ``root``. One process at a time may add to it."""
@@ -61,7 +70,7 @@ class KeptWide:
         if not self._arrivals().isEmpty():
             touched = [r[0] for r in rows.select(F.col("year") * 12 + F.col("month")).distinct().collect()]  # bounded by the calendar
             known = self.wide().where((F.col("year") * 12 + F.col("month")).isin(touched)).select("id")
-            rows = saved(self.spark, rows.join(known, "id", "left_anti"), "new-sales")
+            rows = saved(self.spark, unseen(rows, known), "new-sales")
         if rows.isEmpty():
             return False
 

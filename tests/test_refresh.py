@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import refresh
 from shelfwise.plans.bundle import BUNDLE_RESULTS, read_bundle, write_analysis_bundle
-from shelfwise.plans.refresh import WIDE_MONTHS_SQL, KeptWide
+from shelfwise.plans.refresh import WIDE_MONTHS_SQL, KeptWide, unseen
 from shelfwise.plans.wide import wide_from_source
 from shelfwise.sources.schemas import WIDE_COLUMNS
 from shelfwise.sources.tables import read_tables
 from tests.helpers import assert_same_rows, spark_rows
 from tests.test_pipeline import fresh_dir
+from tests.test_plans import physical
 
 
 def files(folder):
@@ -79,3 +80,9 @@ def test_interrupted_arrival_is_delivered_again(spark, sf0001, monkeypatch):
     assert kept.wide().count() == rows
     assert kept.add(second)
     assert kept.wide().count() == wide_from_source(spark, sf0001).count()
+
+
+def test_known_ids_are_not_broadcast(spark):
+    found = unseen(spark.range(9), spark.range(5))
+    assert "Broadcast" not in physical(found)
+    assert sorted(r.id for r in found.collect()) == [5, 6, 7, 8]
