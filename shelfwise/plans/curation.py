@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.merge import merge_latest
 from shelfwise.plans.checks import invalid_sales_rows
 from shelfwise.plans.wide import wide_from_source
-from shelfwise.session import saved, scratch_dir, source_output_dir
+from shelfwise.session import scratch_dir, source_output_dir
 from shelfwise.sources.schemas import STORE_SALES
 from shelfwise.sources.tables import read_tables
 
@@ -70,8 +70,8 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, target_path: str) -
         months = arriving.select(MONTH_KEY).distinct()  # at most one row per calendar month
         known = log.join(F.broadcast(months), MONTH_KEY, "left_semi").groupBy(*SALES_KEY).agg(F.max("id").alias("_known"))
         arriving = arriving.join(known, list(SALES_KEY), "left").where("_known is null or id > _known").drop("_known")
-    (saved(spark, arriving, "merge-sales").repartitionByRange(MONTH_KEY, "date", "store_nbr")
-     .write.mode("append").partitionBy(MONTH_KEY).parquet(target_path))
+    # Even file sizes, also when one month holds most of the rows.
+    arriving.hint("rebalance", F.col(MONTH_KEY)).write.mode("append").partitionBy(MONTH_KEY).parquet(target_path)
 
 
 def compact_sales(spark: SparkSession, target_path: str, new_path: str) -> None:
