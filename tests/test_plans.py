@@ -8,8 +8,10 @@ import tempfile
 import pytest
 
 from shelfwise.plans import checks, holidays, oil, promotions, sales, tickets
+from shelfwise.plans.clean import clean_tables
 from shelfwise.plans.rollups import all_rollups
 from shelfwise.plans.wide import wide_from_source
+from shelfwise.sources.tables import read_tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -58,10 +60,7 @@ def test_no_cartesian_joins_or_row_udfs(no_broadcast, sf0001, name):
 
 def test_joins_fall_back_to_sort_merge_when_sides_are_large(no_broadcast, sf0001):
     plan = physical(sales.sales_by_family_job(no_broadcast, sf0001))
-    assert "SortMergeJoin" in plan
-    # Only the per-range summary of the oil fill (one row per partition) is still broadcast.
-    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-    assert broadcasts and all("_fill_pid" in line for line in broadcasts)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_small_sides_broadcast_under_the_threshold(spark, sf0001):
@@ -89,3 +88,17 @@ def test_scans_read_only_needed_columns(spark, saved_wide):
 def test_rollups_scan_the_wide_table_once(spark, saved_wide):
     plan = physical(all_rollups(spark.read.parquet(saved_wide)))
     assert plan.count("FileScan parquet") == 1 and "Expand" in plan
+
+
+@pytest.mark.parametrize("count", [checks.duplicate_row_counts, checks.profile_raw_tables])
+def test_duplicate_sales_are_counted_by_id_alone(spark, sf0001, count):
+    plan = physical(count(read_tables(spark, sf0001, names=("store_sales",))))
+    assert "ReadSchema: struct<id:bigint>" in plan
+    assert "keys=[id" in plan
+
+
+def test_sales_are_shuffled_once_to_be_cleaned_and_joined_with_tickets(no_broadcast, sf0001):
+    cleaned = clean_tables(read_tables(no_broadcast, sf0001))
+    plan = physical(cleaned["store_sales"].join(cleaned["store_transactions"], ["store_nbr", "date"], "left"))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3  # one of sales, and two of the ticket counts
