@@ -44,7 +44,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, and a digest of the text they decode to."""
     vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = bpe.encode(spark, docs, vocabulary, keep=["doc_id", "lang", "source"])
+    # Saved in between, so that a task runs one Python process at a time, not one for each direction.
+    ids = saved(spark, bpe.encode(spark, docs, vocabulary, keep=["doc_id", "lang", "source"]), "token-ids")
     return bpe.decode(spark, ids, vocabulary).select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
