@@ -121,8 +121,10 @@ def yoy_growth_by_family(wide: DataFrame) -> DataFrame:
     """Total sales per (family, year) beside the previous year's total and the growth in percent."""
     totals = (wide.groupBy("family", F.year("date").alias("year"))
               .agg(exact_sum("sales").alias("total_sales")))
-    previous = totals.select("family", (F.col("year") + 1).alias("year"), F.col("total_sales").alias("prev_total"))
-    return (totals.join(previous, ["family", "year"], "left")
+    # A frame of years, not a join of the totals with themselves, which would build the wide table twice.
+    year_before = Window.partitionBy("family").orderBy("year").rangeBetween(-1, -1)
+    known = F.col("family").isNotNull() & F.col("year").isNotNull()
+    return (totals.withColumn("prev_total", F.when(known, F.max("total_sales").over(year_before)))
             .select("family", "year", "total_sales", "prev_total",
                     pct_change("total_sales", "prev_total").alias("growth_pct")))
 

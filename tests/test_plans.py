@@ -102,3 +102,8 @@ def test_sales_are_shuffled_once_to_be_cleaned_and_joined_with_tickets(no_broadc
     plan = physical(cleaned["store_sales"].join(cleaned["store_transactions"], ["store_nbr", "date"], "left"))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 3  # one of sales, and two of the ticket counts
+
+
+def test_yearly_growth_reads_sales_once(spark, sf0001):
+    plan = physical(sales.yoy_growth_by_family_job(spark, sf0001))
+    assert sum("FileScan" in line and "store_sales.parquet" in line for line in plan.splitlines()) == 1
