@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.merge import merge_latest
 from shelfwise.plans.checks import invalid_sales_rows
-from shelfwise.plans.wide import wide_from_source
+from shelfwise.plans.clean import clean_tables
+from shelfwise.plans.wide import consolidate
 from shelfwise.session import scratch_dir, source_output_dir
 from shelfwise.sources.schemas import STORE_SALES
 from shelfwise.sources.tables import read_tables
@@ -88,20 +89,31 @@ def merge_sales_updates_job(spark: SparkSession, source_dir: str, n_batches: int
     return current_sales(spark, target)
 
 
-def write_wide_by_month(wide: DataFrame, path: str) -> DataFrame:
-    """Save the wide table in one folder per (year, month); returns (year, month, rows) of the saved copy.
+def in_date_order(facts: DataFrame) -> DataFrame:
+    """Rows range-partitioned on (date, id), so that each task covers a contiguous stretch of days.
 
-    Rows are range-partitioned on (date, id) first, so each writer task
-    covers a contiguous stretch of days: one or two folders per task, even
-    when a single day holds most of the rows.
+    It then writes one or two monthly folders, even when a single day holds most of the rows.
     """
-    (wide.repartitionByRange("date", "id")
-     .withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+    return facts.repartitionByRange("date", "id")
+
+
+def write_by_month(wide: DataFrame, path: str) -> DataFrame:
+    """Save rows in date order in one folder per (year, month); returns (year, month, rows) of the saved copy."""
+    (wide.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
     saved = wide.sparkSession.read.parquet(path)
     return saved.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).orderBy("year", "month")
 
 
+def write_wide_by_month(wide: DataFrame, path: str) -> DataFrame:
+    """Save the wide table, in any order, by :func:`write_by_month`."""
+    return write_by_month(in_date_order(wide), path)
+
+
+def wide_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table in date order. Fact rows are put in order before the columns of stores and days are added."""
+    return consolidate(clean_tables(read_tables(spark, source_dir)), in_date_order)
+
+
 def wide_table_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_wide_by_month(wide_from_source(spark, source_dir),
-                               source_output_dir(spark, source_dir, "wide_by_month"))
+    return write_by_month(wide_by_date(spark, source_dir), source_output_dir(spark, source_dir, "wide_by_month"))

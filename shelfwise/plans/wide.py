@@ -14,6 +14,8 @@ holiday join comes last so earlier joins see the fewest rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +25,21 @@ from shelfwise.sources.schemas import WIDE_COLUMNS
 from shelfwise.sources.tables import read_tables
 
 
-def _joined(facts: DataFrame, cleaned: dict[str, DataFrame]) -> DataFrame:
+def _joined(facts: DataFrame, cleaned: dict[str, DataFrame], lay_out: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     holidays = cleaned["holiday_events"].withColumnRenamed("type", "type_right")
-    return (facts
+    return (lay_out(facts.join(cleaned["store_transactions"], ["store_nbr", "date"], "left"))
             .join(cleaned["stores"], "store_nbr", "left")
-            .join(cleaned["store_transactions"], ["store_nbr", "date"], "left")
             .join(cleaned["oil_prices"], "date", "left")
             .join(holidays, "date", "left"))
 
 
-def consolidate(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """The wide table, with the holiday ``type`` renamed ``type_right``."""
-    return _joined(cleaned["store_sales"], cleaned).select(*WIDE_COLUMNS)
+def consolidate(cleaned: dict[str, DataFrame], lay_out: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """The wide table, with the holiday ``type`` renamed ``type_right``.
+
+    ``lay_out`` may partition the fact rows anew. It gets them before stores, oil and holidays are
+    joined, so that their long texts and the copies they make need not move.
+    """
+    return _joined(cleaned["store_sales"], cleaned, lay_out).select(*WIDE_COLUMNS)
 
 
 def consolidate_store_days(cleaned: dict[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from shelfwise.plans import checks, holidays, oil, promotions, sales, tickets
+from shelfwise.plans import checks, curation, holidays, oil, promotions, sales, tickets
 from shelfwise.plans.clean import clean_tables
 from shelfwise.plans.rollups import all_rollups
 from shelfwise.plans.wide import wide_from_source
@@ -107,3 +107,11 @@ def test_sales_are_shuffled_once_to_be_cleaned_and_joined_with_tickets(no_broadc
 def test_yearly_growth_reads_sales_once(spark, sf0001):
     plan = physical(sales.yoy_growth_by_family_job(spark, sf0001))
     assert sum("FileScan" in line and "store_sales.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_rows_are_put_in_date_order_before_texts_of_stores_and_days_are_joined(spark, sf0001):
+    above, found, _ = physical(curation.wide_by_date(spark, sf0001)).partition("rangepartitioning(date")
+    assert found and above.count("Join") == 3
+    wide, ordered = wide_from_source(spark, sf0001), curation.wide_by_date(spark, sf0001)
+    assert ordered.columns == wide.columns
+    assert sorted(map(repr, ordered.collect())) == sorted(map(repr, wide.collect()))
